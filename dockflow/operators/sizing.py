@@ -1,0 +1,19 @@
+"""Size-checked broadcast.
+
+A side is broadcast only when its row count is known to be below a bound;
+otherwise the join stays a shuffle join. Counting a small, already persisted or
+written table is cheap (Parquet footers answer it without a scan).
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+DEFAULT_BROADCAST_ROWS = 1_000_000
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+    """Hint a broadcast when ``df`` has at most ``max_rows`` rows."""
+    n = df.limit(max_rows + 1).count()
+    return F.broadcast(df) if n <= max_rows else df
