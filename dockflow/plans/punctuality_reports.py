@@ -17,14 +17,14 @@ from dockflow.plans.common import booking_tables, labelled
 from dockflow.plans.booking_joins import LABELLED_BOOKINGS_SQL, BOOKING_CARRIER_JOIN_SQL
 from dockflow.sources.tables import read_table
 
-_CLASS = F.col("punctuality_class")
+CLASS_COLUMN = "punctuality_class"
 
 
 def _class_counts() -> list:
     return [F.count("*").alias("bookings"),
-            F.count(F.when(_CLASS == -1, 1)).alias("early"),
-            F.count(F.when(_CLASS == 0, 1)).alias("on_time"),
-            F.count(F.when(_CLASS == 1, 1)).alias("late")]
+            F.count(F.when(F.col(CLASS_COLUMN) == -1, 1)).alias("early"),
+            F.count(F.when(F.col(CLASS_COLUMN) == 0, 1)).alias("on_time"),
+            F.count(F.when(F.col(CLASS_COLUMN) == 1, 1)).alias("late")]
 
 
 def carrier_punctuality_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -42,7 +42,7 @@ def top_late_carriers(spark: SparkSession, data_dir: str, k: int = 10,
     the feature."""
     per_code = (labelled(spark, data_dir).groupBy("code")
                 .agg(F.count("*").alias("bookings"),
-                     F.count(F.when(_CLASS == 1, 1)).alias("late"))
+                     F.count(F.when(F.col(CLASS_COLUMN) == 1, 1)).alias("late"))
                 .where(F.col("bookings") >= min_bookings)
                 .withColumn("late_share", F.col("late") / F.col("bookings")))
     order = [F.col("late_share").desc(), F.col("bookings").desc(), F.col("code").asc()]
@@ -141,7 +141,7 @@ def carrier_rolling_late_rate(spark: SparkSession, data_dir: str, window: int =
     """Per booking, its carrier's late share over the carrier's last ``window``
     labelled bookings up to and including it (ordered by startdate, id_1)."""
     rows = labelled(spark, data_dir).select(
-        "code", "id_1", "startdate", (_CLASS == 1).cast("int").alias("is_late"))
+        "code", "id_1", "startdate", (F.col(CLASS_COLUMN) == 1).cast("int").alias("is_late"))
     out = trailing_share(rows, key="code", chunk=F.to_date("startdate"),
                          order=["startdate", "id_1"], value="is_late", window=window)
     return out.select("code", "id_1", "startdate", F.col("window_size").cast("int"),
