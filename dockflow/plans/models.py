@@ -15,8 +15,10 @@ from pyspark.sql import functions as F
 
 from dockflow.functions.hashing import is_test_row
 from dockflow.operators import models as M
+from dockflow.operators.knn import knn_predict
 from dockflow.operators.tree_segments import load_nodes, segments
-from dockflow.plans.features import (BOOKING_FEATURE_TABLE_SQL, FEATURE_COLUMNS, FOREST_TEST_SHARE, NB_TEST_SHARE,
+from dockflow.plans.features import (BOOKING_FEATURE_TABLE_SQL, FEATURE_COLUMNS, FOREST_TEST_SHARE,
+                                     KNN_TEST_SHARE, NB_TEST_SHARE,
                                      TREE_TEST_SHARE, write_feature_table)
 from dockflow.session import new_run_dir
 
@@ -85,6 +87,32 @@ def nb_classification_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return M.classification_report(M.confusion_matrix(_nb_predictions(spark, data_dir)))
 
 
+# --- k nearest neighbours ------------------------------------------------------------------
+
+KNN_K = 5
+
+
+def _knn(spark: SparkSession, data_dir: str, exact: bool) -> DataFrame:
+    feats = load_features(spark, data_dir, "knn")
+    train, test = split(feats.table, KNN_TEST_SHARE)
+    return knn_predict(train, test, FEATURE_COLUMNS, k=KNN_K, exact=exact)
+
+
+def knn_punctuality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exact five-nearest-neighbour class of each held-out booking."""
+    return _knn(spark, data_dir, exact=True)
+
+
+def knn_punctuality_approx(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Five-nearest-neighbour class from the nearby grid cells only (no exactness proof)."""
+    return _knn(spark, data_dir, exact=False)
+
+
+def knn_classification_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Classification report of the exact k-NN predictions."""
+    return M.classification_report(M.confusion_matrix(knn_punctuality(spark, data_dir)))
+
+
 # --- decision tree --------------------------------------------------------------------------
 
 def _tree(spark: SparkSession, data_dir: str):
