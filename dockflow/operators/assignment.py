@@ -53,22 +53,28 @@ def _bad_value(m: Column) -> Column:
         r, lambda x: x.isNull() | F.isnan(x) | (x < 0) | (x > 1)))
 
 
+def row_rejection() -> Column:
+    """The first failing per-row check, or NULL: missing_field (truck_id,
+    capacity or probabilities NULL), bad_shape (not 24 rows of 3), bad_value
+    (NULL, NaN, below 0 or above 1), bad_capacity (negative)."""
+    m = F.col("probabilities")
+    return (F.when(F.col("truck_id").isNull() | F.col("capacity").isNull() | m.isNull(),
+                   F.lit("missing_field"))
+             .when(_bad_shape(m), F.lit("bad_shape"))
+             .when(_bad_value(m), F.lit("bad_value"))
+             .when(F.col("capacity") < 0, F.lit("bad_capacity")))
+
+
 def validate_requests(requests: DataFrame) -> DataFrame:
     """Add ``accepted`` and ``reason`` (the first failing check, else NULL).
 
-    Checks in order: missing_field (truck_id, capacity or probabilities NULL),
-    bad_shape (not 24 rows of 3), bad_value (NULL, NaN, below 0 or above 1),
-    bad_capacity (negative), duplicate_truck ((plan_id, truck_id) on more
-    than one row). Every input row gives one output row.
+    The per-row checks of :func:`row_rejection` come first; then
+    duplicate_truck when (plan_id, truck_id) is on more than one row. Every
+    input row gives one output row.
     """
-    m = F.col("probabilities")
     repeats = F.count("*").over(Window.partitionBy("plan_id", "truck_id"))
-    reason = (F.when(F.col("truck_id").isNull() | F.col("capacity").isNull() | m.isNull(),
-                     F.lit("missing_field"))
-               .when(_bad_shape(m), F.lit("bad_shape"))
-               .when(_bad_value(m), F.lit("bad_value"))
-               .when(F.col("capacity") < 0, F.lit("bad_capacity"))
-               .when(F.col("__repeats") > 1, F.lit("duplicate_truck")))
+    reason = F.coalesce(row_rejection(),
+                        F.when(F.col("__repeats") > 1, F.lit("duplicate_truck")))
     return (requests.withColumn("__repeats", repeats)
             .withColumn("reason", reason)
             .withColumn("accepted", F.col("reason").isNull())

@@ -85,10 +85,15 @@ def read_tables(spark: SparkSession, data_dir: str, *names: str) -> dict[str, Da
     return {name: read_table(spark, data_dir, name) for name in names}
 
 
-def read_stream(spark: SparkSession, data_dir: str, name: str,
+def read_stream(spark: SparkSession, source_dir: str, name: str, glob: str | None = None,
                 max_files_per_trigger: int | None = None) -> DataFrame:
-    """Read one export table as a stream of arriving parquet files."""
-    reader = spark.readStream.schema(TABLE_SCHEMAS[name])
+    """Read one export table as a stream of parquet files arriving in ``source_dir``.
+
+    By default the stream picks up ``<name>.parquet``; an arrival folder of
+    part files is read with ``glob="*.parquet"``.
+    """
+    reader = (spark.readStream.schema(TABLE_SCHEMAS[name])
+              .option("pathGlobFilter", glob or f"{name}.parquet"))
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(table_path(data_dir, name))
+    return reader.parquet(source_dir)
