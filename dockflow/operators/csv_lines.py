@@ -84,7 +84,7 @@ def csv_cells(lines: DataFrame, files: DataFrame) -> DataFrame:
     cells = joined.select(*FILE_KEYS, "line_no", "raw_fields",
                           F.posexplode("columns").alias("__pos", "column_name"))
     raw = F.when(F.col("__pos") < F.size("raw_fields"),
-                 F.element_at("raw_fields", (F.col("__pos") + 1).cast("int")))
+                 F.try_element_at("raw_fields", (F.col("__pos") + 1).cast("int")))
     return cells.select(*FILE_KEYS, "line_no", (F.col("__pos") + 1).cast("int").alias("position"),
                         "column_name", null_if_token(unquote_field(raw)).alias("value"))
 

@@ -129,7 +129,7 @@ def booking_lines(export: DataFrame) -> DataFrame:
             .where(F.col("__header") == F.array(*[F.lit(h) for h in BOOKING_HEADER])))
 
     def field(i: int):
-        return PX.null_if_token(CL.unquote_field(F.element_at("raw_fields", i)))
+        return PX.null_if_token(CL.unquote_field(F.try_element_at("raw_fields", F.lit(i))))
 
     typed = data.select(
         "directory", "file_name", "line_no", "line", "well_formed", "n_fields",
