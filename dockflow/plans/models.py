@@ -179,6 +179,17 @@ def forest_classification_report(spark: SparkSession, data_dir: str) -> DataFram
     return spark.read.parquet(f"{run_dir}/classification_report")
 
 
+def forest_feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Impurity-based importance of each of the 13 features in the 30-tree forest,
+    ranked: which booking properties drive the early / on-time / late split."""
+    feats, _, _, model = train_forest(spark, data_dir, job="forest_importance")
+    weights = model.featureImportances.toArray().tolist()  # one number per feature
+    rows = sorted(zip(FEATURE_COLUMNS, weights), key=lambda r: (-r[1], r[0]))
+    return spark.createDataFrame(
+        [(i + 1, name, float(w)) for i, (name, w) in enumerate(rows)],
+        "rank int, feature string, importance double")
+
+
 # --- hour sweep -----------------------------------------------------------------------------
 
 def sweep_requests(feats: Features, classes, model) -> DataFrame:

@@ -126,3 +126,10 @@ def test_hour_sweep_requests_are_valid(spark, sf001):
         arr = np.array([np.asarray(r) for r in m])
         assert arr.shape == (24, 3) and np.allclose(arr.sum(1), 1, atol=1e-9)
     assert (req["capacity"] == np.ceil(req["duration"] / 60)).all()
+
+
+def test_forest_feature_importance_ranks_all_features(spark, sf001):
+    imp = MD.forest_feature_importance(spark, sf001).toPandas()
+    assert sorted(imp["feature"]) == sorted(FEATURE_COLUMNS)
+    assert list(imp["rank"]) == list(range(1, len(FEATURE_COLUMNS) + 1))
+    assert abs(imp["importance"].sum() - 1.0) < 1e-9 and (imp["importance"].diff().dropna() <= 0).all()
