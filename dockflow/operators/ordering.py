@@ -14,6 +14,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from dockflow.operators.materialize import materialize
+
 _LOCAL_BITS = 33  # monotonically_increasing_id keeps the row number in the low 33 bits
 
 
@@ -26,7 +28,9 @@ def global_rank(df: DataFrame, order: Sequence[Column], name: str = "row_index",
     """
     spark = df.sparkSession
     n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ranged = (df.repartitionByRange(n, *order)
+    # The input feeds the range sampler, the partition sizes and the rows: write
+    # it once so it is not recomputed three times.
+    ranged = (materialize(df, "global_rank_input").repartitionByRange(n, *order)
                 .sortWithinPartitions(*order)
                 .withColumn("__mid", F.monotonically_increasing_id())
                 .withColumn("__part", F.shiftright(F.col("__mid"), _LOCAL_BITS))

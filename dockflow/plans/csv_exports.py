@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from dockflow.functions import parsing as PX
 from dockflow.operators import csv_lines as CL
 from dockflow.operators import profiling as PF
+from dockflow.operators.materialize import materialize
 from dockflow.session import checkpoint_root, new_run_dir
 from dockflow.sources.tables import read_table
 
@@ -20,8 +21,10 @@ BOOKING_HEADER = ["id", "startdate", "palletamount", "handling", "duration"]
 
 
 def _lines_files(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    """Parsed lines (lazy) and the per-file table (written once: it is small and
+    every downstream step joins it)."""
     lines = CL.csv_lines(read_table(spark, data_dir, "csv_export"))
-    return lines, CL.csv_files(lines)
+    return lines, materialize(CL.csv_files(lines), "csv_files")
 
 
 def _cells(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
@@ -84,7 +87,7 @@ def approx_column_cardinality(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def profile_exports(export: DataFrame) -> DataFrame:
     lines = CL.csv_lines(export)
-    files = CL.csv_files(lines)
+    files = materialize(CL.csv_files(lines), "csv_files")
     types = PF.infer_types(PF.column_evidence(files, CL.csv_cells(lines, files)))
     return PF.file_profile(files, types)
 

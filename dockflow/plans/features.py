@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from dockflow.functions.calendar import date_parts, is_weekend_of
 from dockflow.functions.hashing import is_test_row
 from dockflow.operators.encoding import apply_dictionary, fit_dictionary
+from dockflow.operators.materialize import materialize
 from dockflow.operators.ordering import global_rank
 from dockflow.plans.booking_joins import LABELLED_BOOKINGS_SQL
 from dockflow.plans.common import labelled
@@ -52,13 +53,6 @@ def encode_features(labelled_rows: DataFrame, dictionary: DataFrame) -> DataFram
         "startdate_is_weekend", "loadingpta_is_weekend")
 
 
-def feature_table_with_dictionary(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    """(feature table, dictionary), both lazy."""
-    rows = labelled(spark, data_dir)
-    dictionary = fit_dictionary(rows, ENCODED_COLUMNS)
-    return encode_features(rows, dictionary), dictionary
-
-
 def write_feature_table(spark: SparkSession, data_dir: str, out_dir: str) -> tuple[str, str]:
     """Write the dictionary, then the feature table encoded with it, under ``out_dir``.
 
@@ -111,7 +105,8 @@ def train_test_split(spark: SparkSession, data_dir: str, share: float = FOREST_T
 def apply_category_codes(spark: SparkSession, data_dir: str, share: float = FOREST_TEST_SHARE,
                          seed: int = 42) -> DataFrame:
     """Test bookings encoded with a dictionary fitted on training bookings only."""
-    rows = labelled(spark, data_dir).withColumn("is_test", is_test_row("id_1", share, seed))
+    rows = materialize(labelled(spark, data_dir).withColumn("is_test", is_test_row("id_1", share, seed)),
+                       "split_bookings")
     dictionary = fit_dictionary(rows.where(~F.col("is_test")), ENCODED_COLUMNS)
     test = rows.where(F.col("is_test")).select("id_1", *ENCODED_COLUMNS)
     return apply_dictionary(test, dictionary, ENCODED_COLUMNS).select(
@@ -120,7 +115,7 @@ def apply_category_codes(spark: SparkSession, data_dir: str, share: float = FORE
 
 def feature_row_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """row_index 0..n-1 of the feature rows in booking id order."""
-    ids = feature_table_with_dictionary(spark, data_dir)[0].select("id_1")
+    ids = labelled(spark, data_dir).select("id_1")
     return global_rank(ids, [F.col("id_1").asc()], "row_index", start=0).select("row_index", "id_1")
 
 
@@ -132,7 +127,7 @@ def feature_vectors(table: DataFrame) -> DataFrame:
 
 def model_feature_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 13 features of each labelled booking as one vector beside its label."""
-    return feature_vectors(feature_table_with_dictionary(spark, data_dir)[0])
+    return feature_vectors(feature_table(spark, data_dir))
 
 
 # --- DuckDB statements of the same results -------------------------------------------------
