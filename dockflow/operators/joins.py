@@ -48,3 +48,31 @@ def join_left_wins(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
     """Inner join on ``key`` after dropping right columns the left already has."""
     shared = [c for c in right.columns if c in left.columns and c != key]
     return left.join(right.drop(*shared), key, "inner")
+
+
+def join_three(t1: DataFrame, t2: DataFrame, t3: DataFrame, key_1_2: tuple[str, str],
+               key_1_3: tuple[str, str]) -> DataFrame:
+    """(t1 JOIN t2) JOIN t3, inner, on the named key pairs.
+
+    Clashing names get ``_1``/``_2`` in the first join and ``_12``/``_3`` in
+    the second. Keys are compared with their own types; cast both sides to the
+    same type first if they differ (never through a double for 17-digit ids).
+    """
+    left, right = suffix_clashes(t1, t2, ("_1", "_2"))
+    k1 = key_1_2[0] + "_1" if key_1_2[0] in t2.columns else key_1_2[0]
+    k2 = key_1_2[1] + "_2" if key_1_2[1] in t1.columns else key_1_2[1]
+    first = left.join(right, F.col(k1) == F.col(k2), "inner")
+    k13 = key_1_3[0] + "_1" if key_1_3[0] in t2.columns else key_1_3[0]
+    first = first.withColumnRenamed(k13, "__k13")
+    left, right = suffix_clashes(first, t3, ("_12", "_3"))
+    k3 = key_1_3[1] + "_3" if key_1_3[1] in first.columns else key_1_3[1]
+    return left.join(right, F.col("__k13") == F.col(k3), "inner").withColumnRenamed("__k13", k13)
+
+
+def pair_by_id(features: DataFrame, labels: DataFrame, key: str = "id") -> DataFrame:
+    """Feature columns beside label columns of the rows sharing ``key`` (inner).
+
+    Repeated keys multiply, as with any inner join; check uniqueness first
+    when one row per key is required.
+    """
+    return features.join(labels, key, "inner")

@@ -31,8 +31,8 @@ def trailing_share(df: DataFrame, key: str, chunk: Column, order: Sequence[str],
 
     ``chunk`` must be non-decreasing in ``order`` within a key.
     """
-    # Both the input and the positioned rows are used twice; writing each once
-    # keeps the upstream joins from running again for every use.
+    # The input is used by several branches; writing it once keeps the
+    # upstream joins from running again for each of them.
     rows = materialize(df.withColumn("__chunk", chunk), "trailing_rows")
     stats = rows.groupBy(key, "__chunk").agg(F.count("*").alias("__n"),
                                               F.sum(value).alias("__s"))
@@ -43,9 +43,9 @@ def trailing_share(df: DataFrame, key: str, chunk: Column, order: Sequence[str],
     within = Window.partitionBy(key, "__chunk").orderBy(*order)
     local = rows.withColumn("__rn", F.row_number().over(within)) \
                 .withColumn("__cs", F.sum(value).over(within.rowsBetween(Window.unboundedPreceding, 0)))
-    positioned = materialize(local.join(offsets, [key, "__chunk"])
-                             .withColumn("__g", F.col("__off_n") + F.col("__rn"))
-                             .withColumn("__cum", F.col("__off_s") + F.col("__cs")), "trailing_positions")
+    positioned = (local.join(offsets, [key, "__chunk"])
+                  .withColumn("__g", F.col("__off_n") + F.col("__rn"))
+                  .withColumn("__cum", F.col("__off_s") + F.col("__cs")))
     earlier = positioned.select(key, (F.col("__g") + F.lit(window)).alias("__g"),
                                 F.col("__cum").alias("__cum_prev"))
     out = positioned.join(earlier, [key, "__g"], "left")
