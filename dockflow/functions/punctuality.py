@@ -1,7 +1,7 @@
 """The early / on-time / late label, as native column expressions.
 
-The label follows the original training script exactly, including its quirk:
-punctuality p and duration d are first rounded half to even; the hour bucket is
+The label, including its deliberate asymmetry: punctuality p and duration d
+are first rounded half to even; the hour bucket is
 floor((p - d) / 60) when p > 0 and floor(p / 60) otherwise, so an arrival
 0 < p < d minutes late lands in bucket -1. The class clamps the bucket to
 -1, 0 or 1.

@@ -138,9 +138,9 @@ def labelled_bookings(slotbooking: DataFrame, carrier: DataFrame, transport_orde
                       bucket_range: tuple[int, int] = P.HOUR_BUCKET_RANGE) -> DataFrame:
     """Complete outbound bookings with their label, unencoded.
 
-    The hour-bucket range filter is part of the labelling step; with the
-    default clamp to -1..1 applied first it removes nothing, exactly as in the
-    original script, where it was meant to drop extreme values.
+    The hour-bucket range filter is part of the labelling step and runs on the
+    clamped class, so with the default bounds it keeps every booking; the
+    separate hour-bucket report applies the range to the unclamped bucket.
     """
     latest = latest_row_per_booking(slotbooking, carrier, transport_order,
                                     slotbooking_carrier, slotbooking_order)
