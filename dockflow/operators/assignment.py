@@ -23,7 +23,7 @@ from __future__ import annotations
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -72,10 +72,16 @@ def validate_requests(requests: DataFrame) -> DataFrame:
     duplicate_truck when (plan_id, truck_id) is on more than one row. Every
     input row gives one output row.
     """
-    repeats = F.count("*").over(Window.partitionBy("plan_id", "truck_id"))
+    # Repeats are counted with a partial aggregate and joined back (NULL-safe on
+    # the truck id), so a truck id repeated on a huge share of rows is counted
+    # map-side instead of sorted in one window task.
+    repeats = (requests.groupBy("plan_id", "truck_id").agg(F.count("*").alias("__repeats"))
+               .withColumnsRenamed({"plan_id": "__p", "truck_id": "__t"}))
+    keyed = requests.join(repeats, F.col("plan_id").eqNullSafe(F.col("__p"))
+                          & F.col("truck_id").eqNullSafe(F.col("__t")), "left").drop("__p", "__t")
     reason = F.coalesce(row_rejection(),
                         F.when(F.col("__repeats") > 1, F.lit("duplicate_truck")))
-    return (requests.withColumn("__repeats", repeats)
+    return (keyed
             .withColumn("reason", reason)
             .withColumn("accepted", F.col("reason").isNull())
             .drop("__repeats"))
