@@ -1,10 +1,16 @@
 """Plan validity, demand and feasibility, maintained as truck requests arrive.
 
-A streaming aggregation per plan keeps the row count, the demand, whether any
-row failed a per-row check, and the set of truck ids (bounded by the plan's
-size) to detect repeated trucks. Each micro-batch appends the plans it changed
-to the sink with its batch id; the current status of a plan is its row from
-the latest batch.
+Two streaming queries share the input:
+
+* per plan: row count, demand, whether any row failed a per-row check, and
+  the number of rows with a truck id;
+* de-duplicated (plan, truck id) pairs, counted per plan. The seen pairs live
+  in the checkpointed state store, spread over its partitions, so even a plan
+  with a huge number of trucks is never gathered in one task.
+
+A plan repeats a truck exactly when it has more rows with a truck id than
+distinct truck ids. Each micro-batch appends the plans it changed, with its
+batch id; a plan's current figures are its rows from the latest batches.
 """
 
 from __future__ import annotations
@@ -24,27 +30,40 @@ def plan_totals(stream: DataFrame) -> DataFrame:
                 F.count("*").alias("trucks"),
                 F.max("__bad").alias("bad_rows"),
                 F.sum("capacity").alias("demand_sum"),
-                F.count("truck_id").alias("n_ids"),
-                F.size(F.collect_set("truck_id")).alias("n_distinct_ids")))
+                F.count("truck_id").alias("n_ids")))
 
 
-def update(stream: DataFrame, job_dir: str) -> None:
-    sink = f"{job_dir}/plan_totals"
+def distinct_trucks(stream: DataFrame) -> DataFrame:
+    return (stream.where(F.col("truck_id").isNotNull())
+            .select("plan_id", "truck_id").dropDuplicates(["plan_id", "truck_id"])
+            .groupBy("plan_id").agg(F.count("*").alias("n_distinct_ids")))
+
 
+def _append_to(sink: str):
     def append(batch: DataFrame, batch_id: int) -> None:
         batch.withColumn("batch_id", F.lit(batch_id)).write.mode("append").parquet(sink)
+    return append
+
+
+def update(stream: DataFrame, job_dir: str) -> None:
+    run_available(plan_totals(stream).writeStream.outputMode("update")
+                  .foreachBatch(_append_to(f"{job_dir}/plan_totals")), f"{job_dir}/checkpoint_totals")
+    run_available(distinct_trucks(stream).writeStream.outputMode("update")
+                  .foreachBatch(_append_to(f"{job_dir}/plan_trucks")), f"{job_dir}/checkpoint_trucks")
+
 
-    run_available(plan_totals(stream).writeStream.outputMode("update").foreachBatch(append),
-                  f"{job_dir}/checkpoint")
+def _latest(df: DataFrame) -> DataFrame:
+    newest = Window.partitionBy("plan_id").orderBy(F.col("batch_id").desc())
+    return df.withColumn("__r", F.row_number().over(newest)).where("__r = 1").drop("__r", "batch_id")
 
 
 def current(spark: SparkSession, job_dir: str) -> DataFrame:
-    totals = spark.read.parquet(f"{job_dir}/plan_totals")
-    latest = totals.withColumn("__r", F.row_number().over(
-        Window.partitionBy("plan_id").orderBy(F.col("batch_id").desc()))).where("__r = 1")
-    per_plan = latest.select(
+    totals = _latest(spark.read.parquet(f"{job_dir}/plan_totals"))
+    trucks = _latest(spark.read.parquet(f"{job_dir}/plan_trucks"))
+    per_plan = totals.join(trucks, "plan_id", "left").select(
         "plan_id", "trucks",
-        ((F.col("bad_rows") > 0) | (F.col("n_ids") > F.col("n_distinct_ids"))).cast("int").alias("__rejected"),
+        ((F.col("bad_rows") > 0) | (F.col("n_ids") > F.coalesce("n_distinct_ids", F.lit(0))))
+        .cast("int").alias("__rejected"),
         F.col("demand_sum").cast("bigint").alias("__demand"))
     return status_from_totals(per_plan)
 
