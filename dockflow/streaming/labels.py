@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from dockflow.operators import bookings as B
 from dockflow.operators.top1 import any_row_per_key, top1_per_key
+from dockflow.plans.booking_joins import LABELLED_BOOKINGS_SQL, LATEST_ROW_PER_BOOKING_SQL
 from dockflow.session import new_run_dir
 from dockflow.sources.tables import read_stream, read_tables
 from dockflow.streaming.common import run_available
@@ -65,3 +66,11 @@ def booking_label_stream(spark: SparkSession, data_dir: str) -> DataFrame:
            read_stream(spark, data_dir, "slotbooking_order"), job_dir)
     t = read_tables(spark, data_dir, "slotbooking", "carrier", "slotbooking_carrier")
     return current(spark, job_dir, t["slotbooking"], t["carrier"], t["slotbooking_carrier"])
+
+
+# --- DuckDB statement of the same result ----------------------------------------------------
+
+BOOKING_LABEL_STREAM_SQL = f"""
+SELECT l.id_1, l.punctuality_class, w.changeddate
+FROM ({LABELLED_BOOKINGS_SQL}) l JOIN ({LATEST_ROW_PER_BOOKING_SQL}) w USING (id_1)
+"""

@@ -27,6 +27,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from dockflow.operators import bookings as B
+from dockflow.plans.booking_joins import LABELLED_BOOKINGS_SQL
 from dockflow.plans.common import BOOKING_TABLES
 from dockflow.session import new_run_dir
 from dockflow.sources.tables import TABLE_SCHEMAS, read_tables
@@ -133,3 +134,12 @@ def booking_feature_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     refresh.merge(1, tables)
     refresh.merge(1, tables)
     return refresh.current()
+
+
+# --- DuckDB statement of the same result ----------------------------------------------------
+
+BOOKING_FEATURE_REFRESH_SQL = f"""
+SELECT id_1, palletamount, duration_rounded AS duration, code, name, productcategory,
+       startdate, loadingpta, punctuality_class
+FROM ({LABELLED_BOOKINGS_SQL})
+"""

@@ -111,3 +111,13 @@ def test_refresh_upserts_deletes_and_ignores_replays(spark, sf001):
     assert pair[0]["id_1"] not in now
     assert now[pair[1]["id_1"]]["punctuality_class"] == 1
     assert len(now) == want.count() - 1
+
+
+def test_streaming_jobs_match_their_statements(spark, sf01):
+    from dockflow.plans.slots import PLAN_FEASIBILITY_SQL
+    from dockflow.streaming import refresh
+    from tests.conftest import assert_same
+    assert_same(labels.booking_label_stream(spark, sf01), labels.BOOKING_LABEL_STREAM_SQL, sf01)
+    assert_same(refresh.booking_feature_refresh(spark, sf01), refresh.BOOKING_FEATURE_REFRESH_SQL, sf01)
+    assert_same(dock_load.dock_hour_load_stream(spark, sf01), PR.DOCK_HOUR_LOAD_SQL, sf01)
+    assert_same(plan_status.request_stream_plan_status(spark, sf01), PLAN_FEASIBILITY_SQL, sf01)
