@@ -252,3 +252,20 @@ SELECT CAST(punctuality AS INTEGER) AS class, CAST(substr(feature, 2) AS INTEGER
        count(*) / any_value(n.total) AS prior, avg(x) AS mean, var_pop(x) + any_value(eps.e) AS variance
 FROM u, eps, n GROUP BY punctuality, feature
 """
+
+_SPLIT_KNN_SQL = (f"CAST(('0x' || substr(md5('42:' || CAST(id_1 AS VARCHAR)), 1, 8)) AS BIGINT)"
+                  f" < {KNN_TEST_SHARE} * 4294967296")
+_DIST_SQL = " + ".join(f"(CAST(q.{c} AS DOUBLE) - t.{c}) * (CAST(q.{c} AS DOUBLE) - t.{c})"
+                       for c in FEATURE_COLUMNS)
+
+# Exact neighbours by comparing every held-out booking with every training booking.
+KNN_PUNCTUALITY_SQL = f"""
+WITH f AS (SELECT *, {_SPLIT_KNN_SQL} AS is_test FROM ({BOOKING_FEATURE_TABLE_SQL})),
+d AS (SELECT q.id_1 AS qid, q.punctuality AS actual, t.id_1 AS tid, t.punctuality AS lab,
+             {_DIST_SQL} AS d2
+      FROM f q JOIN f t ON q.is_test AND NOT t.is_test),
+top AS (SELECT * FROM d QUALIFY row_number() OVER (PARTITION BY qid ORDER BY d2, tid) <= 5),
+votes AS (SELECT qid, actual, lab, count(*) AS n FROM top GROUP BY ALL)
+SELECT qid AS id_1, CAST(actual AS INTEGER) AS actual, CAST(lab AS INTEGER) AS predicted
+FROM votes QUALIFY row_number() OVER (PARTITION BY qid ORDER BY n DESC, lab) = 1
+"""

@@ -133,3 +133,8 @@ def test_forest_feature_importance_ranks_all_features(spark, sf001):
     assert sorted(imp["feature"]) == sorted(FEATURE_COLUMNS)
     assert list(imp["rank"]) == list(range(1, len(FEATURE_COLUMNS) + 1))
     assert abs(imp["importance"].sum() - 1.0) < 1e-9 and (imp["importance"].diff().dropna() <= 0).all()
+
+
+def test_knn_matches_exhaustive_statement(spark, sf01):
+    from tests.conftest import assert_same
+    assert_same(MD.knn_punctuality(spark, sf01), MD.KNN_PUNCTUALITY_SQL, sf01)
