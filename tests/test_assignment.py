@@ -165,3 +165,15 @@ def test_slot_assignment_writes_status_rejects_and_ordered_cells(spark, sf001):
     assigned = spark.read.parquet(paths["assignments"])
     feasible = status.where("status = 'feasible'").select("plan_id")
     assert assigned.join(feasible, "plan_id", "left_anti").count() == 0
+
+
+def test_preferred_time_gap_covers_every_assigned_truck(spark, sf01):
+    gaps = SL.assignment_preferred_time_gap(spark, sf01).toPandas()
+    cells = SL.assign_slots(spark, sf01).toPandas()
+    per_truck = cells.groupby(["plan_id", "truck_id"]).size()
+    assert len(gaps) == len(per_truck)
+    for _, r in gaps.iterrows():
+        assert r["cells"] == per_truck[(r["plan_id"], r["truck_id"])]
+        if r["preferred_time"] == r["preferred_time"]:
+            hours = cells[(cells.plan_id == r["plan_id"]) & (cells.truck_id == r["truck_id"])]["hour"]
+            assert r["min_gap_hours"] == (hours - r["preferred_time"]).abs().min()
