@@ -128,15 +128,22 @@ def assemble(df: DataFrame, features: Sequence[str], out: str = "features_vec")
 
 def fit_tree_model(train: DataFrame, features: Sequence[str], classes: Sequence[int],
                    forest: bool, seed: int = 42, max_depth: int = 10, num_trees: int = 30,
-                   max_bins: int = 32):
+                   max_bins: int = 32, max_memory_mb: int = 1024):
+    """Fit a Gini tree or forest on the label indices of ``classes``.
+
+    ``max_memory_mb`` lets each pass over the data split more nodes at once and
+    ``cacheNodeIds`` keeps each row's node between passes; neither changes the
+    fitted model, only the number of passes.
+    """
     data = assemble(train, features).withColumn("__idx", to_index(F.col("label"), classes))
+    speed = {"maxMemoryInMB": max_memory_mb, "cacheNodeIds": True}
     if forest:
         est = RandomForestClassifier(featuresCol="features_vec", labelCol="__idx", numTrees=num_trees,
                                      featureSubsetStrategy="sqrt", impurity="gini", seed=seed,
-                                     maxDepth=max_depth, maxBins=max_bins)
+                                     maxDepth=max_depth, maxBins=max_bins, **speed)
     else:
         est = DecisionTreeClassifier(featuresCol="features_vec", labelCol="__idx", impurity="gini",
-                                     seed=seed, maxDepth=max_depth, maxBins=max_bins)
+                                     seed=seed, maxDepth=max_depth, maxBins=max_bins, **speed)
     return est.fit(data)
 
 
