@@ -9,7 +9,6 @@ chooses.
 
 from __future__ import annotations
 
-import os
 import uuid
 
 from pyspark.sql import SparkSession
@@ -80,7 +79,3 @@ def new_run_dir(spark: SparkSession, job: str) -> str:
     an earlier run wrote.
     """
     return f"{checkpoint_root(spark)}/dockflow/{job}/run-{uuid.uuid4().hex}"
-
-
-def join_path(*parts: str) -> str:
-    return os.path.join(*parts)

@@ -159,3 +159,20 @@ def test_approximate_reports_within_bounds(spark, sf01):
             exact_rank = next(i for i, v in enumerate(vals) if (i + 1) >= qq * n)
             ranks = [i for i, v in enumerate(vals) if v == row[col]]
             assert ranks and min(abs(r - exact_rank) for r in ranks) <= max(1, 0.01 * n)
+
+
+def test_bookings_sorted_is_a_ranked_permutation(spark, sf01):
+    got = BJ.bookings_sorted(spark, sf01).toPandas()
+    assert sorted(got["sort_rank"]) == list(range(1, len(got) + 1))
+    ordered = got.sort_values("sort_rank")
+    key = list(zip(ordered["id_1"],
+                   [(-v.value if v == v and v is not None else float("inf")) for v in ordered["changeddate"]],
+                   ordered["carrier_id"], ordered["order_id"]))
+    assert all(a <= b for a, b in zip(key, key[1:]))
+
+
+def test_fanout_counts_the_candidate_rows(spark, sf01):
+    fan = BJ.booking_join_fanout(spark, sf01)
+    total = fan.agg(F.sum("candidate_rows")).collect()[0][0]
+    assert total == BJ.booking_candidate_rows(spark, sf01).count()
+    assert fan.where(F.col("candidate_rows") != F.col("carrier_rows") * F.col("order_rows")).count() == 0
