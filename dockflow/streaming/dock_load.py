@@ -25,9 +25,10 @@ def booking_keys(stream: DataFrame) -> DataFrame:
             .dropDuplicates(["day", "hour", "id", "is_out"]))
 
 
-def update(stream: DataFrame, job_dir: str) -> None:
-    run_available(booking_keys(stream).writeStream.format("parquet").outputMode("append"),
-                  f"{job_dir}/checkpoint", f"{job_dir}/keys")
+def update(stream: DataFrame, job_dir: str, every: str | None = None):
+    """Catch up (or, with ``every``, keep running) into ``job_dir``."""
+    return run_available(booking_keys(stream).writeStream.format("parquet").outputMode("append"),
+                         f"{job_dir}/checkpoint", f"{job_dir}/keys", every)
 
 
 def current(spark: SparkSession, job_dir: str) -> DataFrame:

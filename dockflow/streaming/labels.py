@@ -31,14 +31,16 @@ def order_pairs(orders: DataFrame, links: DataFrame) -> DataFrame:
     return links.join(orders.select(F.col("id").alias("order_id"), *B.ORDER_COLS), "order_id", "inner")
 
 
-def update(orders: DataFrame, links: DataFrame, job_dir: str) -> None:
+def update(orders: DataFrame, links: DataFrame, job_dir: str, every: str | None = None):
+    """Catch up (or, with ``every``, keep running) into ``job_dir``."""
     winners = f"{job_dir}/winners"
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         best = top1_per_key(batch, ["slotbooking_id"], ORDER_ORDER, B.ORDER_COLS)
         best.withColumn("batch_id", F.lit(batch_id)).write.mode("append").parquet(winners)
 
-    run_available(order_pairs(orders, links).writeStream.foreachBatch(merge), f"{job_dir}/checkpoint")
+    return run_available(order_pairs(orders, links).writeStream.foreachBatch(merge),
+                         f"{job_dir}/checkpoint", every=every)
 
 
 def current(spark: SparkSession, job_dir: str, slotbooking: DataFrame, carrier: DataFrame,

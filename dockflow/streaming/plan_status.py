@@ -45,11 +45,14 @@ def _append_to(sink: str):
     return append
 
 
-def update(stream: DataFrame, job_dir: str) -> None:
-    run_available(plan_totals(stream).writeStream.outputMode("update")
-                  .foreachBatch(_append_to(f"{job_dir}/plan_totals")), f"{job_dir}/checkpoint_totals")
-    run_available(distinct_trucks(stream).writeStream.outputMode("update")
-                  .foreachBatch(_append_to(f"{job_dir}/plan_trucks")), f"{job_dir}/checkpoint_trucks")
+def update(stream: DataFrame, job_dir: str, every: str | None = None):
+    """Catch up (or, with ``every``, keep both queries running) into ``job_dir``."""
+    return [run_available(plan_totals(stream).writeStream.outputMode("update")
+                          .foreachBatch(_append_to(f"{job_dir}/plan_totals")),
+                          f"{job_dir}/checkpoint_totals", every=every),
+            run_available(distinct_trucks(stream).writeStream.outputMode("update")
+                          .foreachBatch(_append_to(f"{job_dir}/plan_trucks")),
+                          f"{job_dir}/checkpoint_trucks", every=every)]
 
 
 def _latest(df: DataFrame) -> DataFrame:

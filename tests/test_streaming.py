@@ -121,3 +121,17 @@ def test_streaming_jobs_match_their_statements(spark, sf01):
     assert_same(refresh.booking_feature_refresh(spark, sf01), refresh.BOOKING_FEATURE_REFRESH_SQL, sf01)
     assert_same(dock_load.dock_hour_load_stream(spark, sf01), PR.DOCK_HOUR_LOAD_SQL, sf01)
     assert_same(plan_status.request_stream_plan_status(spark, sf01), PLAN_FEASIBILITY_SQL, sf01)
+
+
+def test_continuous_mode_returns_a_running_query(spark, sf001):
+    src, job = tempfile.mkdtemp(), tempfile.mkdtemp()
+    read_table(spark, sf001, "slotbooking").write.parquet(f"{src}/a")
+    query = dock_load.update(_folder_stream(spark, src, "slotbooking"), job, every="1 second")
+    try:
+        query.processAllAvailable()
+        assert query.isActive
+    finally:
+        query.stop()
+    want = PR.dock_hour_load_of(read_table(spark, sf001, "slotbooking"))
+    got = dock_load.current(spark, job)
+    assert _rows(got) == _rows(want.select(*got.columns))
