@@ -8,7 +8,8 @@ and appends those to the ``winners`` table. Because the winner is a maximum,
 merging is idempotent and order-free: a late order with an older change date
 never displaces a newer one, and a replayed batch changes nothing. The labels
 are the winners joined with the static booking and carrier tables, filtered
-and labelled exactly as in the batch pipeline.
+and labelled exactly as in the batch pipeline, and written as a table after
+each run.
 """
 
 from __future__ import annotations
@@ -67,7 +68,9 @@ def booking_label_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     update(read_stream(spark, data_dir, "transport_order"),
            read_stream(spark, data_dir, "slotbooking_order"), job_dir)
     t = read_tables(spark, data_dir, "slotbooking", "carrier", "slotbooking_carrier")
-    return current(spark, job_dir, t["slotbooking"], t["carrier"], t["slotbooking_carrier"])
+    labels_path = f"{job_dir}/labels"
+    current(spark, job_dir, t["slotbooking"], t["carrier"], t["slotbooking_carrier"]).write.parquet(labels_path)
+    return spark.read.parquet(labels_path)
 
 
 # --- DuckDB statement of the same result ----------------------------------------------------
