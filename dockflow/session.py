@@ -51,24 +51,18 @@ def checkpoint_root(spark: SparkSession) -> str:
     by all executors, so guessing a local one would lose work when an executor
     goes away.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; point it at a folder shared by "
             "all executors (or call ensure_checkpoint_dir in a test)")
-    spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")
 
 
 def ensure_checkpoint_dir(spark: SparkSession, fallback: str) -> str:
-    """Use ``spark.checkpoint.dir`` if set; otherwise set it to ``fallback``."""
-    root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        spark.conf.set("spark.checkpoint.dir", fallback)
+    """The session's checkpoint folder; ``fallback`` becomes it where none is set."""
+    if not (spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()):
         spark.sparkContext.setCheckpointDir(fallback)
-        return fallback
     return checkpoint_root(spark)
 
 
