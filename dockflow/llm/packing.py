@@ -16,6 +16,8 @@ end token. Repeated rows are packed as often as they occur.
 from __future__ import annotations
 
 import os
+import re
+import struct
 import zlib
 from collections.abc import Iterable, Iterator
 
@@ -30,39 +32,61 @@ from dockflow.operators.workers import ship_package
 END = (0).to_bytes(4, "little")
 
 
+#: Words of these characters are their own normal form, apart from case.
+_PLAIN = re.compile("[!-~À-ÖØ-öø-ÿ]+")
+#: How the vocabulary splits such a word once it is in lower case.
+_SPLIT = re.compile("'s|'t|'re|'ve|'m|'ll|'d|[a-zß-öø-ÿ]+|[0-9]|[^a-z0-9ß-öø-ÿ]+")
+#: The vocabulary writes each byte as one visible character: itself, or one from 256 on.
+_VISIBLE = [b for b in range(256) if 33 <= b <= 126 or b >= 161 and b != 173]
+_BYTES = {b: chr(b) for b in _VISIBLE} | {
+    b: chr(256 + i) for i, b in enumerate(sorted(set(range(256)) - set(_VISIBLE)))}
+
+
 class WordIds:
     """Token ids of texts as little-endian 32-bit values, with a bounded memory of words.
 
     The vocabulary drops white space and never merges across it, so a text's ids
-    are those of its words in order. Words repeat, so most are looked up.
+    are those of its words in order. Words repeat, and new words mostly consist of
+    known stems and punctuation, so few reach the tokenizer.
     """
 
     def __init__(self, vocabulary: str, memory: int = 400_000):
         from tokenizers import Tokenizer
         self.tokenizer = Tokenizer.from_str(vocabulary)
         self.tokenizer.encode_special_tokens = True
-        self.memory, self.known = memory, {}
-
-    def learn(self, words: set[str]) -> None:
-        new = [w for w in words if w not in self.known]
-        if len(self.known) + len(new) > self.memory:
-            self.known = {}
-            new = list(words)
-        for i in range(0, len(new), 5000):
-            some = new[i:i + 5000]
-            found = self.tokenizer.encode_batch_fast(some, add_special_tokens=False)
-            for word, ids in zip(some, found):
-                self.known[word] = b"".join(x.to_bytes(4, "little") for x in ids.ids)
+        self.model = self.tokenizer.model
+        self.memory = memory
+        self.words: dict[str, bytes] = {}
+        self.stems: dict[str, bytes] = {}
+
+    def stem(self, stem: str) -> bytes:
+        found = self.stems.get(stem)
+        if found is None:
+            if len(self.stems) >= self.memory:
+                self.stems.clear()
+            shown = stem if stem.isascii() else "".join([_BYTES[b] for b in stem.encode()])
+            found = self.stems[stem] = _packed([t.id for t in self.model.tokenize(shown)])
+        return found
+
+    def word(self, word: str) -> bytes:
+        found = self.words.get(word)
+        if found is None:
+            if _PLAIN.fullmatch(word):
+                found = b"".join([self.stem(s) for s in _SPLIT.findall(word.lower())])
+            else:
+                found = _packed(self.tokenizer.encode(word, add_special_tokens=False).ids)
+            if len(self.words) >= self.memory:
+                self.words.clear()
+            self.words[word] = found
+        return found
 
     def __call__(self, text: str) -> bytes:
-        words = text.replace("\n", " ").split(" ")
-        known = self.known
-        try:
-            return b"".join([known[w] for w in words])
-        except KeyError:
-            self.learn(set(words))
-            known = self.known
-            return b"".join([known[w] for w in words])
+        words, known = text.replace("\n", " ").split(" "), self.words
+        return b"".join([known.get(w) or self.word(w) for w in words])
+
+
+def _packed(ids: list[int]) -> bytes:
+    return struct.pack(f"<{len(ids)}I", *ids)
 
 
 class BestFit:
