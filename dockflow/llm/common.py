@@ -36,3 +36,16 @@ def passing_buckets(keys: DataFrame, *columns: str, bits: int = 20) -> DataFrame
 
 def bucket_of(*columns: str | Column, bits: int = 20) -> Column:
     return F.pmod(F.xxhash64(*columns), F.lit(1 << bits))
+
+
+def split_by_key(rows: DataFrame, keys: DataFrame, column: str, key: str = "doc_id",
+                 ) -> tuple[DataFrame, DataFrame]:
+    """``rows`` whose ``column`` surely isn't in ``keys``, and those where it may be.
+
+    Long texts of the first kind needn't be shuffled to look their keys up.
+    """
+    bucket = unused_name(rows, "bucket")
+    used = F.broadcast(passing_buckets(keys, key).withColumnRenamed("bucket", bucket))
+    marked = rows.withColumn(bucket, bucket_of(column))
+    return (marked.join(used, bucket, "left_anti").select(rows.columns),
+            marked.join(used, bucket, "left_semi").select(rows.columns))

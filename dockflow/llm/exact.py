@@ -17,7 +17,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dockflow.llm.common import bucket_of, passing_buckets, read_table, text_of, unused_name
+from dockflow.llm.common import (bucket_of, passing_buckets, read_table, split_by_key, text_of,
+                                 unused_name)
 from dockflow.operators.materialize import materialize
 
 
@@ -54,15 +55,16 @@ def drop_copies(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") ->
     groups, members = copy_groups(docs, doc_id, text)
     key = unused_name(docs, "row_key")
     rows = (members.join(groups, "text_sha256")
-            .groupBy(F.concat_ws(":", "doc_id", "text_sha256").alias(key))
+            .groupBy("doc_id", F.concat_ws(":", "doc_id", "text_sha256").alias(key))
             .agg(F.first(F.col("doc_id").eqNullSafe(F.col("keep_id"))).alias("stays"),
                  F.count("*").alias("n")))
-    rows = materialize(rows, "copy_rows")
-    keyed = docs.withColumn(key, F.concat_ws(":", F.col(doc_id), F.sha2(bare_text(text), 256)))
-    once = keyed.join(rows.filter("not stays or n > 1"), key, "left_anti")
     # A kept row that is itself repeated with its id stays once.
-    again = keyed.join(rows.filter("stays and n > 1"), key, "left_semi").dropDuplicates([key])
-    return once.unionByName(again).select(docs.columns)
+    rows = materialize(rows.filter("not stays or n > 1"), "copy_rows")
+    sure, doubtful = split_by_key(docs, rows, doc_id)
+    keyed = doubtful.withColumn(key, F.concat_ws(":", F.col(doc_id), F.sha2(bare_text(text), 256)))
+    once = keyed.join(rows, key, "left_anti")
+    again = keyed.join(rows.filter("stays"), key, "left_semi").dropDuplicates([key])
+    return sure.unionByName(once.unionByName(again).select(docs.columns))
 
 
 def exact_copy_report(spark: SparkSession, data_dir: str) -> DataFrame:

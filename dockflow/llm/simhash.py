@@ -26,7 +26,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dockflow.llm.common import read_table, unused_name
+from dockflow.llm.common import read_table, split_by_key, unused_name
 from dockflow.llm.components import component_roots
 from dockflow.operators.materialize import materialize
 from dockflow.operators.workers import ship_package
@@ -170,7 +170,8 @@ def drop_near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "t
     gone = materialize(near_duplicate_groups(docs, doc_id, text, shingle, max_bits)
                        .filter("doc_id <> component_id").select(F.col("doc_id").alias(key))
                        .distinct(), "near_duplicates")
-    return docs.join(gone, F.col(doc_id) == F.col(key), "left_anti")
+    sure, doubtful = split_by_key(docs, gone, doc_id, key)
+    return sure.unionByName(doubtful.join(gone, F.col(doc_id) == F.col(key), "left_anti"))
 
 
 def near_duplicate_report(spark: SparkSession, data_dir: str) -> DataFrame:
