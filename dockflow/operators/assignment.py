@@ -23,7 +23,7 @@ from __future__ import annotations
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -165,8 +165,32 @@ def assign(trucks: DataFrame) -> DataFrame:
     return trucks.groupBy("plan_id").applyInPandas(_solve_plan, schema=ASSIGNMENT_SCHEMA)
 
 
-def audit(assignments: DataFrame, trucks: DataFrame) -> DataFrame:
-    """Per plan: total probability, trucks, cells used, and constraint checks."""
+def split_over_docks(requests: DataFrame, cells: int = CELLS, chunks: int = 64) -> DataFrame:
+    """Give each plan as many docks as its demand needs; plan_id becomes ``<plan>/<dock>``.
+
+    With S the cells that earlier trucks of the plan need and m the most that one
+    needs, truck after truck goes to dock floor(S / (cells + 1 - m)), which never
+    holds more than ``cells``. S comes from the sums of hashed chunks, so no task
+    sorts a whole plan. Every request must need between 0 and ``cells`` cells.
+    """
+    chunked = requests.withColumn("__chunk", F.pmod(F.xxhash64("truck_id"), F.lit(chunks)))
+    sums = chunked.groupBy("plan_id", "__chunk").agg(F.sum("capacity").alias("__sum"),
+                                                     F.max("capacity").alias("__max"))
+    plan = Window.partitionBy("plan_id")
+    before = plan.orderBy("__chunk").rowsBetween(Window.unboundedPreceding, -1)
+    sums = sums.select("plan_id", "__chunk", F.coalesce(F.sum("__sum").over(before), F.lit(0)).alias("__before"),
+                       F.max("__max").over(plan).alias("__most"))
+    inside = (Window.partitionBy("plan_id", "__chunk").orderBy("truck_id")
+              .rowsBetween(Window.unboundedPreceding, -1))
+    ahead = F.col("__before") + F.coalesce(F.sum("capacity").over(inside), F.lit(0))
+    dock = F.floor(ahead / (F.lit(cells + 1) - F.col("__most"))).cast("string")
+    return (chunked.join(sums, ["plan_id", "__chunk"])
+            .withColumn("__dock", dock)
+            .withColumn("plan_id", F.concat_ws("/", "plan_id", "__dock")).select(requests.columns))
+
+
+def audit(assignments: DataFrame, trucks: DataFrame, plans: DataFrame) -> DataFrame:
+    """For each plan_id of ``plans``: total probability, trucks, cells used, and constraint checks."""
     per_truck = (trucks.select("plan_id", "truck_id", "capacity")
                  .join(assignments.groupBy("plan_id", "truck_id").agg(F.count("*").alias("got")),
                        ["plan_id", "truck_id"], "left")
@@ -178,10 +202,11 @@ def audit(assignments: DataFrame, trucks: DataFrame) -> DataFrame:
                 .groupBy("plan_id").agg(F.count(F.when(F.col("n") > 1, 1)).alias("cells_shared")))
     totals = assignments.groupBy("plan_id").agg(F.sum("probability").alias("total_probability"),
                                                 F.count("*").alias("cells_used"))
-    return (per_truck.join(totals, "plan_id", "left").join(per_cell, "plan_id", "left")
+    return (plans.select("plan_id").join(per_truck, "plan_id", "left")
+            .join(totals, "plan_id", "left").join(per_cell, "plan_id", "left")
             .select("plan_id",
                     F.coalesce("total_probability", F.lit(0.0)).alias("total_probability"),
-                    F.col("trucks").cast("bigint"),
+                    F.coalesce("trucks", F.lit(0)).cast("bigint").alias("trucks"),
                     F.coalesce("cells_used", F.lit(0)).cast("bigint").alias("cells_used"),
-                    F.col("trucks_off_demand").cast("bigint"),
+                    F.coalesce("trucks_off_demand", F.lit(0)).cast("bigint").alias("trucks_off_demand"),
                     F.coalesce("cells_shared", F.lit(0)).cast("bigint").alias("cells_shared")))

@@ -10,9 +10,10 @@ A file is unreadable ('malformed') if any line has an unclosed quote or more
 fields than the header; blank data lines are skipped and short rows are
 padded with NULLs.
 
-Parsing is two regular expressions evaluated in the JVM: one decides whether
-the whole line is well formed, the other extracts the fields. Per-file facts
-(header, readability, row count) are one aggregate over the lines.
+A line is first split on its double quotes: the pieces at even places, from 0, lie
+outside quotes, and only their commas separate fields. An even number of pieces
+means an unclosed quote. This takes one pass however long a field is. Per-file
+facts (header, readability, row count) are one aggregate over the lines.
 """
 
 from __future__ import annotations
@@ -22,21 +23,23 @@ from pyspark.sql import functions as F
 
 from dockflow.functions.parsing import null_if_token
 
-QUOTED = r'"(?:[^"]|"")*"'
-UNQUOTED = r'(?:[^",][^,]*)?'
-FIELD = f"(?:{QUOTED}|{UNQUOTED})"
-# A whole line: fields separated by commas, each quoted or free of quotes at its start.
-LINE_PATTERN = f"^{FIELD}(?:,{FIELD})*$"
-# One field per match: the start of the line or a comma, then the field.
-FIELD_PATTERN = f'(?:^|,)({QUOTED}|[^",][^,]*|)'
+# Stands for a comma between fields; CSV text holds no NUL characters.
+SEPARATOR = "\0"
 MALFORMED = "malformed"
 FILE_KEYS = ["directory", "file_name"]
 
 
 def unquote_field(field: Column) -> Column:
     quoted = field.startswith('"') & field.endswith('"') & (F.length(field) >= 2)
-    body = F.regexp_extract(field, r'^"(.*)"$', 1)
-    return F.when(quoted, F.regexp_replace(body, '""', '"')).otherwise(field)
+    body = F.substr(field, F.lit(2), F.length(field) - 2)
+    return F.when(quoted, F.replace(body, F.lit('""'), F.lit('"'))).otherwise(field)
+
+
+def split_fields(pieces: Column) -> Column:
+    """The raw fields of a line from its pieces between double quotes."""
+    outside = F.transform(pieces, lambda p, i: F.when(
+        i % 2 == 0, F.replace(p, F.lit(","), F.lit(SEPARATOR))).otherwise(p))
+    return F.split(F.array_join(outside, '"'), SEPARATOR, -1)
 
 
 def csv_lines(export: DataFrame) -> DataFrame:
@@ -45,9 +48,10 @@ def csv_lines(export: DataFrame) -> DataFrame:
     return (export.where(F.col("file_name").endswith(".csv"))
             .withColumn("text", text)
             .withColumn("blank", F.col("text") == "")
-            .withColumn("well_formed", F.col("text").rlike(LINE_PATTERN))
-            .withColumn("raw_fields", F.regexp_extract_all(F.col("text"), F.lit(FIELD_PATTERN), 1))
-            .withColumn("n_fields", F.size("raw_fields")))
+            .withColumn("__pieces", F.split("text", '"', -1))
+            .withColumn("well_formed", F.size("__pieces") % 2 == 1)
+            .withColumn("raw_fields", split_fields(F.col("__pieces")))
+            .withColumn("n_fields", F.size("raw_fields")).drop("__pieces"))
 
 
 def csv_files(lines: DataFrame) -> DataFrame:

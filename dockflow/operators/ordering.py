@@ -28,13 +28,15 @@ def global_rank(df: DataFrame, order: Sequence[Column], name: str = "row_index",
     """
     spark = df.sparkSession
     n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    # The input feeds the range sampler, the partition sizes and the rows: write
-    # it once so it is not recomputed three times.
-    ranged = (materialize(df, "global_rank_input").repartitionByRange(n, *order)
-                .sortWithinPartitions(*order)
-                .withColumn("__mid", F.monotonically_increasing_id())
-                .withColumn("__part", F.shiftright(F.col("__mid"), _LOCAL_BITS))
-                .withColumn("__local", F.col("__mid").bitwiseAND(F.lit((1 << _LOCAL_BITS) - 1))))
+    # Written once in order, with positions inside each partition: sizes and rows
+    # then come from the same partitions, whatever is recomputed later.
+    ranged = materialize(
+        materialize(df, "global_rank_input").repartitionByRange(n, *order)
+        .sortWithinPartitions(*order)
+        .withColumn("__mid", F.monotonically_increasing_id())
+        .withColumn("__part", F.shiftright(F.col("__mid"), _LOCAL_BITS))
+        .withColumn("__local", F.col("__mid").bitwiseAND(F.lit((1 << _LOCAL_BITS) - 1))),
+        "global_rank_rows")
     sizes = ranged.groupBy("__part").agg(F.count("*").alias("__n"))
     offsets = sizes.select(
         "__part",

@@ -182,8 +182,9 @@ def csv_booking_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 _LINES_SQL = f"""
 SELECT *, text = '' AS blank,
-       regexp_full_match(text, '{CL.LINE_PATTERN}') AS well_formed,
-       regexp_extract_all(text, '{CL.FIELD_PATTERN}', 1) AS raw_fields
+       len(string_split(text, '"')) % 2 = 1 AS well_formed,
+       string_split(array_to_string(list_transform(string_split(text, '"'), lambda p, i:
+         CASE WHEN i % 2 = 1 THEN replace(p, ',', chr(1)) ELSE p END), '"'), chr(1)) AS raw_fields
 FROM (SELECT *, regexp_replace(line, '\\r$', '') AS text FROM csv_export
       WHERE suffix(file_name, '.csv'))
 """

@@ -225,12 +225,22 @@ def hour_sweep_requests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def dock_plan_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Raw exports to slot plans: features, forest, hour sweep, daily assignment."""
+    """Raw exports to slot plans: features, forest, hour sweep, daily assignment.
+
+    Each day is spread over as many docks as its bookings need. A booking longer
+    than a whole dock day can't be placed; it is written to ``unplaced_bookings``.
+    """
+    from dockflow.operators.assignment import CELLS, split_over_docks
     from dockflow.plans.slots import run_slot_assignment
     feats, _, classes, model = train_forest(spark, data_dir, job="dock_plan")
     req_path = f"{feats.run_dir}/requests"
     sweep_requests(feats, classes, model).write.parquet(req_path)
-    paths = run_slot_assignment(spark, spark.read.parquet(req_path), f"{feats.run_dir}/plans")
+    requests = spark.read.parquet(req_path)
+    (requests.where(F.col("capacity") > CELLS)
+     .select("plan_id", "truck_id", "capacity", F.lit("needs more cells than a dock has").alias("reason"))
+     .write.parquet(f"{feats.run_dir}/unplaced_bookings"))
+    docks = split_over_docks(requests.where(F.col("capacity") <= CELLS))
+    paths = run_slot_assignment(spark, docks, f"{feats.run_dir}/plans")
     return spark.read.parquet(paths["assignments"])
 
 

@@ -89,11 +89,13 @@ def read_stream(spark: SparkSession, source_dir: str, name: str, glob: str | Non
                 max_files_per_trigger: int | None = None) -> DataFrame:
     """Read one export table as a stream of parquet files arriving in ``source_dir``.
 
-    By default the stream picks up ``<name>.parquet``; an arrival folder of
-    part files is read with ``glob="*.parquet"``.
+    By default the stream picks up ``<name>.parquet``, be it one file or a folder
+    of part files; an arrival folder of part files is read with ``glob="*.parquet"``.
     """
-    reader = (spark.readStream.schema(TABLE_SCHEMAS[name])
-              .option("pathGlobFilter", glob or f"{name}.parquet"))
+    reader = spark.readStream.schema(TABLE_SCHEMAS[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(source_dir)
+    if glob:
+        return reader.option("pathGlobFilter", glob).parquet(source_dir)
+    # A pattern, because a stream can't start from the plain path of a single file.
+    return reader.parquet(f"{source_dir.rstrip('/')}/{name}.parque[t]")

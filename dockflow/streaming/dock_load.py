@@ -38,8 +38,11 @@ def current(spark: SparkSession, job_dir: str) -> DataFrame:
         F.count("*").alias("bookings"), F.count(F.when(F.col("is_out"), 1)).alias("outbound"))
 
 
-def dock_hour_load_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Appointments per day and hour from the booking export read as a stream."""
-    job_dir = new_run_dir(spark, "dock_hour_load_stream")
+def dock_hour_load_stream(spark: SparkSession, data_dir: str, job_dir: str | None = None) -> DataFrame:
+    """Appointments per day and hour from the booking export read as a stream.
+
+    With the ``job_dir`` of an earlier run, only files that came since are read.
+    """
+    job_dir = job_dir or new_run_dir(spark, "dock_hour_load_stream")
     update(read_stream(spark, data_dir, "slotbooking"), job_dir)
     return current(spark, job_dir)

@@ -14,6 +14,8 @@ each run.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -62,13 +64,16 @@ def current(spark: SparkSession, job_dir: str, slotbooking: DataFrame, carrier:
     return B.with_label(kept).select("id_1", "punctuality_class", "changeddate")
 
 
-def booking_label_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Labels from orders and order links read as streams; other tables static."""
-    job_dir = new_run_dir(spark, "booking_label_stream")
+def booking_label_stream(spark: SparkSession, data_dir: str, job_dir: str | None = None) -> DataFrame:
+    """Labels from orders and order links read as streams; other tables static.
+
+    With the ``job_dir`` of an earlier run, only files that came since are read.
+    """
+    job_dir = job_dir or new_run_dir(spark, "booking_label_stream")
     update(read_stream(spark, data_dir, "transport_order"),
            read_stream(spark, data_dir, "slotbooking_order"), job_dir)
     t = read_tables(spark, data_dir, "slotbooking", "carrier", "slotbooking_carrier")
-    labels_path = f"{job_dir}/labels"
+    labels_path = f"{job_dir}/labels/run-{uuid.uuid4().hex}"
     current(spark, job_dir, t["slotbooking"], t["carrier"], t["slotbooking_carrier"]).write.parquet(labels_path)
     return spark.read.parquet(labels_path)
 

@@ -71,8 +71,11 @@ def current(spark: SparkSession, job_dir: str) -> DataFrame:
     return status_from_totals(per_plan)
 
 
-def request_stream_plan_status(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Plan status from the truck request table read as a stream."""
-    job_dir = new_run_dir(spark, "request_stream_plan_status")
+def request_stream_plan_status(spark: SparkSession, data_dir: str, job_dir: str | None = None) -> DataFrame:
+    """Plan status from the truck request table read as a stream.
+
+    With the ``job_dir`` of an earlier run, only files that came since are read.
+    """
+    job_dir = job_dir or new_run_dir(spark, "request_stream_plan_status")
     update(read_stream(spark, data_dir, "truck_request"), job_dir)
     return current(spark, job_dir)

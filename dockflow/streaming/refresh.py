@@ -12,7 +12,8 @@ Layout under the table's folder (all appends, nothing is ever rewritten):
 A batch touches a booking when it brings the booking's row, one of its links,
 or a carrier or order that one of its links (old or new) points to. Only those
 bookings are recomputed, over everything read so far, with the same joins,
-winner rule, filters and label as the full build. The current table is, per
+winner rule, filters and label as the full build. Where a row came again, the one
+from the later batch counts; of an order, first the one with the latest change. The current table is, per
 booking, the change from the latest committed batch, unless that is a
 deletion.
 """
@@ -27,6 +28,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from dockflow.operators import bookings as B
+from dockflow.operators.top1 import top1_per_key
 from dockflow.plans.booking_joins import LABELLED_BOOKINGS_SQL
 from dockflow.plans.common import BOOKING_TABLES
 from dockflow.session import new_run_dir
@@ -88,11 +90,11 @@ class FeatureRefresh:
             df.select(*TABLE_SCHEMAS[name].fieldNames()).write.parquet(
                 f"{self.root}/inputs/{name}/batch={batch}/attempt={attempt}")
         mine = [(batch, attempt)]
-        acc = {n: self._read("inputs", n, mine).drop("batch") for n in BOOKING_TABLES}
+        acc = {n: self._read("inputs", n, mine) for n in BOOKING_TABLES}
         new = {n: self.spark.read.schema(TABLE_SCHEMAS[n]).parquet(
             f"{self.root}/inputs/{n}/batch={batch}/attempt={attempt}") for n in BOOKING_TABLES}
 
-        sc, so = acc["slotbooking_carrier"], acc["slotbooking_order"]
+        sc, so = acc["slotbooking_carrier"].drop("batch"), acc["slotbooking_order"].drop("batch")
         touched = reduce(DataFrame.unionByName, [
             new["slotbooking"].select(F.col("id").alias("id_1")),
             new["slotbooking_carrier"].select(F.col("slotbooking_id").alias("id_1")),
@@ -106,8 +108,13 @@ class FeatureRefresh:
         def only(df: DataFrame, key: str) -> DataFrame:
             return df.join(touched.withColumnRenamed("id_1", key), key, "left_semi")
 
-        rows = B.labelled_bookings(only(acc["slotbooking"], "id"), acc["carrier"], acc["transport_order"],
-                                   only(sc, "slotbooking_id"), only(so, "slotbooking_id"))
+        links = only(so, "slotbooking_id")
+        orders = acc["transport_order"].join(links.select(F.col("order_id").alias("id")), "id", "left_semi")
+        rows = B.labelled_bookings(
+            top1_per_key(only(acc["slotbooking"], "id"), ["id"], [("batch", "desc")], B.BOOKING_COLS),
+            top1_per_key(acc["carrier"], ["id"], [("batch", "desc")], B.CARRIER_COLS),
+            top1_per_key(orders, ["id"], [("changeddate", "desc"), ("batch", "desc")], B.ORDER_COLS),
+            only(sc, "slotbooking_id"), links)
         rows = rows.select(*[F.col("duration_rounded").alias("duration") if c == "duration" else F.col(c)
                              for c in TABLE_COLUMNS])
         changes = (touched.join(rows, "id_1", "left")
@@ -126,13 +133,13 @@ class FeatureRefresh:
         return latest.where(~F.col("deleted")).select(*TABLE_COLUMNS)
 
 
-def booking_feature_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge the export tables into a refreshed feature table, then replay the
-    same batch (a committed batch is skipped), and return the current table."""
-    refresh = FeatureRefresh(spark, new_run_dir(spark, "booking_feature_refresh"))
-    tables = read_tables(spark, data_dir, *BOOKING_TABLES)
-    refresh.merge(1, tables)
-    refresh.merge(1, tables)
+def booking_feature_refresh(spark: SparkSession, data_dir: str, job_dir: str | None = None,
+                            batch: int = 1) -> DataFrame:
+    """Merge the export tables into the feature table in ``job_dir`` (a new one by
+    default) as one batch, and return the current table. A batch that was merged
+    before is skipped, so the job can simply be run again after a stop."""
+    refresh = FeatureRefresh(spark, job_dir or new_run_dir(spark, "booking_feature_refresh"))
+    refresh.merge(batch, read_tables(spark, data_dir, *BOOKING_TABLES))
     return refresh.current()
 
 
