@@ -72,11 +72,11 @@ class ToxicityModel:
 
 
 def one_of_copies(rows: Iterable[tuple[set[str], bool]]) -> list[tuple[set[str], bool]]:
-    """Of texts with the same first words by a hash, the first."""
+    """Of texts whose eight words with the smallest hashes are the same, the first."""
     kept = {}
     for words, toxic in rows:
-        first = min((zlib.crc32(w.encode("utf-8", "surrogatepass")), w) for w in words) if words else ""
-        kept.setdefault((first, toxic), (words, toxic))
+        sketch = sorted(zlib.crc32(w.encode("utf-8", "surrogatepass")) for w in words)[:8]
+        kept.setdefault((*sketch, toxic), (words, toxic))
     return list(kept.values())
 
 
@@ -87,6 +87,7 @@ def train(rows: list[tuple[set[str], bool]], prior: float, min_docs: int = 4, li
     Features must occur in ``min_docs`` toxic texts and be ``lift`` times as
     frequent there as in all.
     """
+    confirmed = sum(toxic for _, toxic in rows) / max(1, len(rows))
     rows = one_of_copies(rows)
     sets = [({f for w in words for f in features_of(w)}, toxic) for words, toxic in rows if toxic]
     in_toxic = Counter(f for own, _ in sets for f in own)
@@ -98,6 +99,7 @@ def train(rows: list[tuple[set[str], bool]], prior: float, min_docs: int = 4, li
     names = sorted(f for f, n in in_toxic.items() if n >= lift * share * in_all[f])
     if not names or not 0 < prior < 1:
         return ToxicityModel({}, -30.0)
+    prior = min(0.99, prior * share / confirmed)  # toxic texts may have had more copies, or fewer
     place = {f: i for i, f in enumerate(names)}
     columns = [[place[f] for f in sorted(own) if f in place] for own in found]
     row = np.repeat(np.arange(len(rows)), [len(c) for c in columns])
@@ -106,16 +108,15 @@ def train(rows: list[tuple[set[str], bool]], prior: float, min_docs: int = 4, li
     weights, bias = np.zeros(len(names)), 0.0
     moment, square = np.zeros(len(names) + 1), np.zeros(len(names) + 1)
     as_positive = prior * positive / positive.sum()
-    # Rows with hidden labels, weighted so that toxic ones have their share of the corpus.
-    hidden = np.where(positive, prior / positive.sum(), (1 - prior) / max(1, (~positive).sum()))
+    as_hidden = np.full(len(rows), 1 / len(rows))  # all rows, their labels hidden
     for step in range(1, steps + 1):
         margin = bias + np.bincount(row, weights[column], len(rows))
         chance = 1 / (1 + np.exp(-np.clip(margin, -30, 30)))
         clean_loss = np.logaddexp(0, margin)
-        negative_risk = (hidden - as_positive) @ clean_loss
+        negative_risk = (as_hidden - as_positive) @ clean_loss
         slope = as_positive * (chance - 1)
         if negative_risk >= 0:
-            slope = slope + (hidden - as_positive) * chance
+            slope = slope + (as_hidden - as_positive) * chance
         gradient = np.append(np.bincount(column, slope[row], len(names)) + decay * weights,
                              slope.sum())
         moment = 0.9 * moment + 0.1 * gradient
