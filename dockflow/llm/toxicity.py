@@ -11,6 +11,11 @@ Features are the words of a text and their beginnings, each counted once, so one
 insult weighs the same in a short and in a very long document. Of texts that are
 near copies of each other only one is used for training.
 
+Most toxic texts hold several insults, so the bare classifier would let a single one
+pass. The cut between toxic and clean is therefore set where the same risk, counted
+in wrong decisions, is least on texts that a model didn't see. If it lies below
+``threshold``, all scores are raised until it doesn't.
+
 The training sample is bounded by ``sample_rows``; scoring covers every row. Null
 and empty texts have the score of a text without any telling word. Without any
 toxic example all scores are 0.
@@ -22,7 +27,7 @@ import re
 import zlib
 from collections import Counter
 from collections.abc import Iterable, Iterator
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
 import numpy as np
 import pandas as pd
@@ -66,9 +71,11 @@ class ToxicityModel:
                 found |= own
         return found
 
+    def margin(self, words: Iterable[str]) -> float:
+        return self.bias + sum(self.weights[f] for f in sorted(self.telling(words)))
+
     def score(self, text: str | None) -> float:
-        total = self.bias + sum(self.weights[f] for f in sorted(self.telling(words_of(text))))
-        return float(1 / (1 + np.exp(-np.clip(total, -30, 30))))
+        return float(1 / (1 + np.exp(-np.clip(self.margin(words_of(text)), -30, 30))))
 
 
 def one_of_copies(rows: Iterable[tuple[set[str], bool]]) -> list[tuple[set[str], bool]]:
@@ -80,15 +87,50 @@ def one_of_copies(rows: Iterable[tuple[set[str], bool]]) -> list[tuple[set[str],
     return list(kept.values())
 
 
-def train(rows: list[tuple[set[str], bool]], prior: float, min_docs: int = 4, lift: float = 3.0,
-          steps: int = 400, rate: float = 0.1, decay: float = 1e-4) -> ToxicityModel:
-    """Fit the model to (words, confirmed toxic) rows; ``prior`` is the share of toxic texts.
+def best_cut(margins: np.ndarray, positive: np.ndarray, prior: float) -> float:
+    """The margin from which on texts count as toxic, at the least positive-unlabelled risk.
 
-    Features must occur in ``min_docs`` toxic texts and be ``lift`` times as
-    frequent there as in all.
+    Of cuts with equal risk, the middle of the widest gap between two texts.
     """
+    order = np.argsort(-margins, kind="stable")
+    margins, caught = margins[order], np.cumsum(positive[order]) / positive.sum()
+    rejected = np.arange(1, len(margins) + 1) / len(margins)
+    risk = prior * (1 - caught) + np.maximum(0, rejected - prior * caught)
+    gap = margins - np.append(margins[1:], margins[-1])
+    risk[gap <= 0] = np.inf
+    best = np.flatnonzero(risk <= risk.min() + 1e-9)
+    at = best[np.argmax(gap[best])]
+    return float(margins[at] - gap[at] / 2)
+
+
+def train(rows: list[tuple[set[str], bool]], prior: float, threshold: float = 0.7,
+          folds: int = 2) -> ToxicityModel:
+    """Fit the model to (words, confirmed toxic) rows; ``prior`` is the share of toxic texts."""
     confirmed = sum(toxic for _, toxic in rows) / max(1, len(rows))
     rows = one_of_copies(rows)
+    share = sum(toxic for _, toxic in rows) / max(1, len(rows))
+    if not share or not 0 < prior < 1:
+        return ToxicityModel({}, -30.0)
+    prior = min(0.99, prior * share / confirmed)  # toxic texts may have had more copies, or fewer
+    model = fit_weights(rows, prior)
+    margins = np.zeros(len(rows))
+    for fold in range(folds):
+        part = fit_weights([r for i, r in enumerate(rows) if i % folds != fold], prior)
+        margins[fold::folds] = [part.margin(words) for words, _ in rows[fold::folds]]
+    if not model.weights or np.ptp(margins) == 0:
+        return model
+    cut = best_cut(margins, np.array([toxic for _, toxic in rows]), prior)
+    return replace(model, bias=model.bias + max(0.0, float(np.log(threshold / (1 - threshold))) - cut))
+
+
+def fit_weights(rows: list[tuple[set[str], bool]], prior: float, min_docs: int = 4,
+                lift: float = 3.0, steps: int = 400, rate: float = 0.1,
+                decay: float = 1e-4) -> ToxicityModel:
+    """The model of least risk on ``rows``.
+
+    Features must occur in ``min_docs`` toxic texts and be ``lift`` times as
+    frequent there as in all.
+    """
     sets = [({f for w in words for f in features_of(w)}, toxic) for words, toxic in rows if toxic]
     in_toxic = Counter(f for own, _ in sets for f in own)
     in_toxic = {f: n for f, n in in_toxic.items() if n >= min_docs}
@@ -97,9 +139,8 @@ def train(rows: list[tuple[set[str], bool]], prior: float, min_docs: int = 4, li
     in_all = Counter(f for own in found for f in own)
     share = len(sets) / max(1, len(rows))
     names = sorted(f for f, n in in_toxic.items() if n >= lift * share * in_all[f])
-    if not names or not 0 < prior < 1:
+    if not names:
         return ToxicityModel({}, -30.0)
-    prior = min(0.99, prior * share / confirmed)  # toxic texts may have had more copies, or fewer
     place = {f: i for i, f in enumerate(names)}
     columns = [[place[f] for f in sorted(own) if f in place] for own in found]
     row = np.repeat(np.arange(len(rows)), [len(c) for c in columns])
@@ -137,9 +178,16 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, sample_rows: int = 8000) ->
     prior = usable.agg(F.avg(F.col("toxic").cast("double"))).first()[0] or 0.0
     sample = (usable.select(F.col("doc_id").alias("labelled"), "toxic")
               .orderBy(F.xxhash64("labelled"), "labelled", "toxic").limit(sample_rows))
+    ship_package()
+
+    @F.pandas_udf("array<string>")
+    def distinct_words(text: pd.Series) -> pd.Series:
+        return text.map(lambda t: sorted(words_of(t)))
+
     rows = docs.join(F.broadcast(sample), F.col("doc_id") == F.col("labelled")).select(
-        "labelled", "toxic", "text").toPandas().sort_values(["labelled", "toxic"], kind="stable")
-    return train([(words_of(t), bool(y)) for t, y in zip(rows["text"], rows["toxic"])], prior)
+        "labelled", "toxic", distinct_words("text").alias("words")).toPandas()
+    rows = rows.sort_values(["labelled", "toxic"], kind="stable")
+    return train([(set(w), bool(y)) for w, y in zip(rows["words"], rows["toxic"])], prior)
 
 
 def toxicity_score(model: ToxicityModel, text: Column) -> Column:
