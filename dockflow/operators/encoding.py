@@ -12,17 +12,18 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dockflow.operators.sizing import broadcast_if_small
+from dockflow.operators.ordering import global_rank
 
 
 def fit_dictionary(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """``(column_name, value, code)`` for the given columns of ``df``.
 
-    The distinct values of all columns are stacked into one small table and
-    ranked per column. Values are ordered in their own type (numbers
+    The distinct values of all columns are stacked into one table and ranked as
+    a whole, so a column with very many values isn't sorted in one task; a value's
+    code is its distance from the first value of its column. Values are ordered in their own type (numbers
     numerically, strings by code point) and stored as text.
     """
     present = [c for c in columns if c in df.columns]
@@ -37,8 +38,10 @@ def fit_dictionary(df: DataFrame, columns: Sequence[str]) -> DataFrame:
                    .select("kv.column_name", "kv.v")
                    .where(F.col("v").isNotNull())
                    .distinct())
-        ranked = stacked.withColumn(
-            "code", (F.row_number().over(Window.partitionBy("column_name").orderBy("v")) - 1).cast("int"))
+        placed = global_rank(stacked, [F.col("column_name"), F.col("v")], "__place")
+        first = placed.groupBy("column_name").agg(F.min("__place").alias("__first"))
+        ranked = placed.join(F.broadcast(first), "column_name").withColumn(
+            "code", (F.col("__place") - F.col("__first")).cast("int"))
         parts.append(ranked.select("column_name", F.col("v").cast("string").alias("value"), "code"))
     out = parts[0]
     for p in parts[1:]:
@@ -46,19 +49,16 @@ def fit_dictionary(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     return out
 
 
-def apply_dictionary(df: DataFrame, dictionary: DataFrame, columns: Sequence[str],
-                     max_broadcast_rows: int = 1_000_000) -> DataFrame:
+def apply_dictionary(df: DataFrame, dictionary: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Replace each column by its code; values absent from the dictionary get NULL.
 
-    The dictionary is broadcast when its size is checked to be small;
-    otherwise each lookup is a shuffle join on the value.
+    No join is hinted: Spark broadcasts the dictionary if its measured bytes allow it.
     """
-    lookup = broadcast_if_small(dictionary, max_broadcast_rows)
     out = df
     for c in columns:
         if c not in df.columns:
             continue
-        codes = lookup.where(F.col("column_name") == F.lit(c)).select(
+        codes = dictionary.where(F.col("column_name") == F.lit(c)).select(
             F.col("value").alias("__value"), F.col("code").alias("__code"))
         out = (out.join(codes, F.col(c).cast("string") == F.col("__value"), "left")
                   .withColumn(c, F.col("__code")).drop("__value", "__code"))

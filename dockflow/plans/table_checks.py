@@ -55,6 +55,14 @@ def repeated_row_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return _union([repeated_rows_of(read_table(spark, data_dir, t), t) for t in TABLE_NAMES])
 
 
+def repeated_links(link: DataFrame, link_table: str) -> DataFrame:
+    """Each link that stands in several rows, once, with how many rows there are too many."""
+    return (link.groupBy(*link.columns).agg(F.count("*").alias("__n")).where("__n > 1").select(
+        F.lit(link_table).alias("link_table"), F.lit(None).cast("string").alias("column_name"),
+        F.to_json(F.struct(*[F.col(c) for c in link.columns])).alias("link_row"),
+        F.lit("repeated_row").alias("problem"), (F.col("__n") - 1).alias("n_rows")))
+
+
 def link_checks(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     """(report, offending rows) for every link column that points at an entity."""
     reports, offenders = [], []
@@ -77,7 +85,10 @@ def link_checks(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFram
                     "rows", "null_keys", "unmatched_keys"))
         offenders.append(flagged.where(F.col("problem").isNotNull()).select(
             F.lit(link_table).alias("link_table"), F.lit(column).alias("column_name"),
-            F.to_json(F.struct(*[F.col(c) for c in link.columns])).alias("link_row"), "problem"))
+            F.to_json(F.struct(*[F.col(c) for c in link.columns])).alias("link_row"), "problem",
+            F.lit(1).cast("bigint").alias("n_rows")))
+    offenders += [repeated_links(read_table(spark, data_dir, t), t)
+                  for t in dict.fromkeys(t for t, _, _ in LINK_REFERENCES)]
     report = _union(reports).join(repeated, "link_table").select(
         "link_table", "column_name", "rows", "null_keys", "unmatched_keys", "repeated_rows")
     return report, _union(offenders)
