@@ -24,6 +24,7 @@ toxic example all scores are 0.
 from __future__ import annotations
 
 import re
+import sys
 import zlib
 from collections import Counter
 from collections.abc import Iterable, Iterator
@@ -57,7 +58,7 @@ class ToxicityModel:
     weights: dict[str, float]
     bias: float
     memory: int = 500_000
-    known: dict[str, frozenset] = field(default_factory=dict)
+    known: dict[str, tuple[str, ...]] = field(default_factory=dict)
 
     def telling(self, words: Iterable[str]) -> set[str]:
         found: set[str] = set()
@@ -66,9 +67,8 @@ class ToxicityModel:
             if own is None:
                 if len(self.known) >= self.memory:
                     self.known.clear()
-                own = self.known[word] = frozenset(f for f in features_of(word) if f in self.weights)
-            if own:
-                found |= own
+                own = self.known[word] = tuple(sys.intern(f) for f in features_of(word) if f in self.weights)
+            found.update(own)
         return found
 
     def margin(self, words: Iterable[str]) -> float:
@@ -131,20 +131,25 @@ def fit_weights(rows: list[tuple[set[str], bool]], prior: float, min_docs: int =
     Features must occur in ``min_docs`` toxic texts and be ``lift`` times as
     frequent there as in all.
     """
-    sets = [({f for w in words for f in features_of(w)}, toxic) for words, toxic in rows if toxic]
-    in_toxic = Counter(f for own, _ in sets for f in own)
+    in_toxic: Counter[str] = Counter()
+    for words in (words for words, toxic in rows if toxic):
+        in_toxic.update({f for w in words for f in features_of(w)})
     in_toxic = {f: n for f, n in in_toxic.items() if n >= min_docs}
     probe = ToxicityModel(dict.fromkeys(in_toxic, 0.0), 0.0)
-    found = [probe.telling(words) for words, _ in rows]
-    in_all = Counter(f for own in found for f in own)
-    share = len(sets) / max(1, len(rows))
+    in_all: Counter[str] = Counter()
+    for words, _ in rows:
+        in_all.update(probe.telling(words))
+    share = sum(toxic for _, toxic in rows) / max(1, len(rows))
+    del probe  # it remembers every word
     names = sorted(f for f, n in in_toxic.items() if n >= lift * share * in_all[f])
     if not names:
         return ToxicityModel({}, -30.0)
     place = {f: i for i, f in enumerate(names)}
-    columns = [[place[f] for f in sorted(own) if f in place] for own in found]
+    chosen = ToxicityModel(dict.fromkeys(names, 0.0), 0.0)
+    columns = [np.array(sorted(place[f] for f in chosen.telling(words)), dtype=np.int64)
+               for words, _ in rows]
     row = np.repeat(np.arange(len(rows)), [len(c) for c in columns])
-    column = np.array([i for c in columns for i in c], dtype=np.int64)
+    column = np.concatenate(columns)
     positive = np.array([toxic for _, toxic in rows])
     weights, bias = np.zeros(len(names)), 0.0
     moment, square = np.zeros(len(names) + 1), np.zeros(len(names) + 1)
@@ -180,14 +185,16 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, sample_rows: int = 8000) ->
               .orderBy(F.xxhash64("labelled"), "labelled", "toxic").limit(sample_rows))
     ship_package()
 
-    @F.pandas_udf("array<string>")
+    @F.pandas_udf("string")
     def distinct_words(text: pd.Series) -> pd.Series:
-        return text.map(lambda t: sorted(words_of(t)))
+        return pd.Series([" ".join(sorted(words_of(t))) for t in text], dtype="object")
 
     rows = docs.join(F.broadcast(sample), F.col("doc_id") == F.col("labelled")).select(
         "labelled", "toxic", distinct_words("text").alias("words")).toPandas()
     rows = rows.sort_values(["labelled", "toxic"], kind="stable")
-    return train([(set(w), bool(y)) for w, y in zip(rows["words"], rows["toxic"])], prior)
+    once: dict[str, str] = {}  # each word is in memory once, however many texts have it
+    return train([({once.setdefault(w, w) for w in words.split()}, bool(toxic))
+                  for words, toxic in zip(rows["words"], rows["toxic"])], prior)
 
 
 def toxicity_score(model: ToxicityModel, text: Column) -> Column:
