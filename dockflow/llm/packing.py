@@ -32,57 +32,52 @@ from dockflow.operators.workers import ship_package
 END = (0).to_bytes(4, "little")
 
 
-#: Words of these characters are their own normal form, apart from case.
-_PLAIN = re.compile("[!-~À-ÖØ-öø-ÿ]+")
-#: How the vocabulary splits such a word once it is in lower case.
-_SPLIT = re.compile("'s|'t|'re|'ve|'m|'ll|'d|[a-zß-öø-ÿ]+|[0-9]|[^a-z0-9ß-öø-ÿ]+")
+#: Texts of these characters are their own normal form, apart from case.
+_PLAIN = re.compile("[ \n!-~À-ÖØ-öø-ÿ]*")
+#: How the vocabulary splits such a text once it is in lower case.
+_SPLIT = re.compile("[a-zß-öø-ÿ]+|[0-9]|'(?:s|t|re|ve|m|ll|d)|[^ \na-z0-9ß-öø-ÿ]+")
 #: The vocabulary writes each byte as one visible character: itself, or one from 256 on.
 _VISIBLE = [b for b in range(256) if 33 <= b <= 126 or b >= 161 and b != 173]
 _BYTES = {b: chr(b) for b in _VISIBLE} | {
     b: chr(256 + i) for i, b in enumerate(sorted(set(range(256)) - set(_VISIBLE)))}
 
 
-class WordIds:
-    """Token ids of texts as little-endian 32-bit values, with a bounded memory of words.
+class StemIds(dict):
+    """Token ids of stems, each looked up when first asked for; forgotten beyond ``memory`` stems."""
 
-    The vocabulary drops white space and never merges across it, so a text's ids
-    are those of its words in order. Words repeat, and new words mostly consist of
-    known stems and punctuation, so few reach the tokenizer.
+    def __init__(self, model, memory: int):
+        super().__init__()
+        self.model, self.memory = model, memory
+
+    def __missing__(self, stem: str) -> bytes:
+        if len(self) >= self.memory:
+            self.clear()
+        shown = stem if stem.isascii() else "".join([_BYTES[b] for b in stem.encode()])
+        found = self[stem] = _packed([t.id for t in self.model.tokenize(shown)])
+        return found
+
+
+class TextIds:
+    """Token ids of texts as little-endian 32-bit values.
+
+    The vocabulary drops white space and never merges across it or across the
+    borders of letters, digits and punctuation, so a text's ids are those of its
+    stems in order. Stems repeat, so few reach the tokenizer.
     """
 
     def __init__(self, vocabulary: str, memory: int = 400_000):
         from tokenizers import Tokenizer
         self.tokenizer = Tokenizer.from_str(vocabulary)
         self.tokenizer.encode_special_tokens = True
-        self.model = self.tokenizer.model
-        self.memory = memory
-        self.words: dict[str, bytes] = {}
-        self.stems: dict[str, bytes] = {}
-
-    def stem(self, stem: str) -> bytes:
-        found = self.stems.get(stem)
-        if found is None:
-            if len(self.stems) >= self.memory:
-                self.stems.clear()
-            shown = stem if stem.isascii() else "".join([_BYTES[b] for b in stem.encode()])
-            found = self.stems[stem] = _packed([t.id for t in self.model.tokenize(shown)])
-        return found
-
-    def word(self, word: str) -> bytes:
-        found = self.words.get(word)
-        if found is None:
-            if _PLAIN.fullmatch(word):
-                found = b"".join([self.stem(s) for s in _SPLIT.findall(word.lower())])
-            else:
-                found = _packed(self.tokenizer.encode(word, add_special_tokens=False).ids)
-            if len(self.words) >= self.memory:
-                self.words.clear()
-            self.words[word] = found
-        return found
+        self.stems = StemIds(self.tokenizer.model, memory)
 
     def __call__(self, text: str) -> bytes:
-        words, known = text.replace("\n", " ").split(" "), self.words
-        return b"".join([known.get(w) or self.word(w) for w in words])
+        if _PLAIN.fullmatch(text):
+            return b"".join(map(self.stems.__getitem__, _SPLIT.findall(text.lower())))
+        words = text.replace("\n", " ").split(" ")
+        if len(words) > 1:
+            return b"".join(map(self, words))
+        return _packed(self.tokenizer.encode(text, add_special_tokens=False).ids)
 
 
 def _packed(ids: list[int]) -> bytes:
@@ -127,11 +122,14 @@ def token_pieces(docs: DataFrame, vocabulary_path: str, size: int, doc_id: str =
     """doc_id, piece, start, length and ids_crc32 of every piece of every row."""
     ship_package()
     with open(vocabulary_path, encoding="utf-8") as file:
-        vocabulary = docs.sparkSession.sparkContext.broadcast(file.read())
+        shared = docs.sparkSession.sparkContext.broadcast({"vocabulary": file.read()})
 
     def cut(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        ids_of = WordIds(vocabulary.value)
+        held = shared.value  # the same object for all tasks of a worker process, so stems are kept
+        if "ids" not in held:
+            held["ids"] = TextIds(held["vocabulary"])
+        ids_of = held["ids"]
         for part in parts:
             rows = []
             for doc, one in zip(part["doc_id"], part["text"]):
