@@ -42,8 +42,22 @@ SYLLABLES = {
     "cyrillic": ("бар", "вер", "гор", "дан", "зел", "кир", "лан", "мар", "нор", "рис", "сал", "тар", "тер", "фал", "хол", "шан"),
 }
 
-_NAME = r"\p{Lu}\p{Ll}+(?:[-'’]\p{Lu}\p{Ll}+)*+"
 _TITLE = "|".join(t for titles in TITLES.values() for t in titles)
+_GAP = r"[ \xA0]"
+#: What may stand between a form of address and the name.
+_DEGREES = (r"(?:(?:Dr|Prof|Mag|Lic|Dipl|Ing|med|dent|vet|phil|jur|iur|rer|nat|pol|oec|theol|habil|mult|h|c)\.[ \xA0-]?"
+            r"|(?:Dr|Prof|Professor|Professorin|Doctor|Doktor|[Дд]октор|[Пп]рофессор)[ \xA0])*+")
+#: Small words within a name.
+_PARTICLES = (r"(?:(?:von|vom|van|der|den|de|del|della|di|da|do|dos|das|du|la|las|los|le|zu|zur|zum|af|av|bin|bint|ibn"
+              r"|ben|abu|al|el|ter|ten)[ \xA0]|(?:al|el)-|[dl]['’])*+")
+#: An apostrophe belongs to the name in O'Neil, but not in Smith's.
+_JOINT = r"(?:-(?=\p{L})|['’](?=\p{Lu}|\p{Ll}{3}))"
+#: "Don" is missing here, as it is a given name too.
+_NO_NAME = "|".join(["Jr", "Sr", "II", "III", "IV", *(t for t in _TITLE.split("|") if t != "Don")])
+_NAME = (rf"(?!(?:{_NO_NAME})(?!\p{{L}}))\p{{Lu}}(?:[\p{{L}}\p{{M}}]++|(?={_JOINT}))"
+         rf"(?:{_JOINT}[\p{{L}}\p{{M}}]++)*+")
+_WORD = rf"{_PARTICLES}(?:{_NAME}|\p{{Lu}}\.|\p{{Lu}}(?={_GAP}{_NAME}))"
+_ADDRESSED = rf"(?:{_TITLE})\.?{_GAP}{_DEGREES}"
 #: Kinds in the order in which they are tried, each with its pattern.
 ENTITIES = {
     "email": r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]++@(?:[A-Za-z0-9-]+\.)+[A-Za-z]{2,}",
@@ -53,7 +67,7 @@ ENTITIES = {
     "card": r"(?<![\w.-])\d{4}(?:([ -]?)\d{4})(?:[ -]?\d{4})[ -]?\d{1,7}(?!\w)",
     "tax": r"(?<![\w-])\d{3}-\d{2}-\d{4}(?![\w-])",
     "account": r"(?<!\w)[A-Z]{2}\d{2}(?: ?[A-Z0-9]{4}){3,7}(?: ?[A-Z0-9]{1,3})?(?!\w)",
-    "person": rf"(?<!\p{{L}})(?:{_TITLE})\.? {_NAME}(?: {_NAME})?",
+    "person": rf"(?<!\p{{L}}){_ADDRESSED}{_WORD}(?:(?:{_GAP}|(?<=\.)-?){_WORD})*+",
 }
 ANY_ENTITY = "|".join(ENTITIES.values())
 
@@ -71,9 +85,27 @@ def _kind(mention: Column) -> Column:
     return F.coalesce(*kinds)
 
 
+def _name_parts(mention: Column) -> tuple[Column, Column, Column, Column]:
+    """Form of address with degrees, given names, particles and surname of a person; together the mention."""
+    head = F.regexp_extract(mention, f"^({_ADDRESSED})", 1)
+    surname = F.regexp_extract(mention, rf"((?:{_NAME}|\p{{Lu}}\.)$)", 1)
+    between = F.substr(mention, F.length(head) + 1, F.length(mention) - F.length(head) - F.length(surname))
+    split = rf"^(.*?)(?<![\p{{L}}\p{{M}}])({_PARTICLES})$"
+    return head, F.regexp_extract(between, split, 1), F.regexp_extract(between, split, 2), surname
+
+
+def _same(name: Column) -> Column:
+    """A name without what its spellings differ in: case, marks and spaces."""
+    return F.trim(F.regexp_replace(F.upper(name), r"[^\p{L}\p{M}]+", " "))
+
+
+def _in_case_of(name: Column, surrogate: Column) -> Column:
+    return F.when(F.rlike(name, F.lit(r"^(?=.*\p{Lu}{2})\P{Ll}*$")), F.upper(surrogate)).otherwise(surrogate)
+
+
 def _core(kind: Column, mention: Column) -> Column:
     """What makes two mentions the same entity: a surname, or digits and letters without separators."""
-    return (F.when(kind == "person", F.regexp_extract(mention, rf"({_NAME})$", 1))
+    return (F.when(kind == "person", _same(_name_parts(mention)[3]))
             .when(kind == "address", mention)
             .when(kind == "email", F.upper(mention))
             .otherwise(F.regexp_replace(mention, r"[^0-9A-Z]", "")))
@@ -107,13 +139,13 @@ def _written(kind: Column, mention: Column, core: Column, surrogate: Column) ->
     """The surrogate in the form of the mention."""
     mailbox = F.concat(surrogate, F.lit("@mail.example."), F.regexp_extract(mention, r"([A-Za-z]+)$", 1))
     mailbox = F.when(F.rlike(mention, F.lit("[a-z]")), mailbox).otherwise(F.upper(mailbox))
-    title = F.regexp_extract(mention, rf"^({_TITLE})\.? ", 1)
-    number = F.abs(F.xxhash64(surrogate, F.regexp_extract(mention, rf" ({_NAME}) {_NAME}$", 1)))
-    given = F.coalesce(*(F.when(title.isin(*titles), _pick(GIVEN_NAMES[group], number))
+    head, given, particles, surname = _name_parts(mention)
+    title = F.regexp_extract(head, rf"^({_TITLE})\.?{_GAP}", 1)
+    number = F.abs(F.xxhash64(surrogate, _same(given)))
+    other = F.coalesce(*(F.when(title.isin(*titles), _pick(GIVEN_NAMES[group], number))
                          for group, titles in TITLES.items()))
-    person = F.concat(F.regexp_extract(mention, rf"^((?:{_TITLE})\.? )", 1),
-                      F.when(F.rlike(mention, F.lit(rf" {_NAME} {_NAME}$")), F.concat(given, F.lit(" ")))
-                      .otherwise(""), surrogate)
+    person = F.concat(head, F.when(given != "", F.concat(_in_case_of(given, other), F.lit(" "))).otherwise(""),
+                      particles, _in_case_of(surname, surrogate))
     # Numbers: each digit in turn takes the next one of the surrogate; a country code stays.
     fixed = F.length(F.regexp_extract(mention, r"^(\+\d{1,3}(?=[ .(-])|[A-Z]{2})", 1))
     number = F.aggregate(
