@@ -4,7 +4,8 @@ E-mail, card, phone, tax and network numbers are found by pattern, persons by th
 form of address before their name. Each distinct entity gets one surrogate, made
 from a keyed hash: digits become digits between the same separators, an address
 keeps its top-level domain and its case, a man's name in Cyrillic letters becomes
-another man's name in Cyrillic letters. The same entity has the same surrogate in
+another man's name in Cyrillic letters. All given names and initials of a person
+become one given name, and people who share a surname still do. The same entity has the same surrogate in
 every document, also where it is written with other separators or another case.
 
 A hash can give two entities the same surrogate, or one that is another entity's
@@ -23,20 +24,12 @@ from pyspark.sql import functions as F
 from dockflow.llm.common import read_table, text_of
 from dockflow.operators.materialize import materialize
 
-#: Forms of address, by the gender and the script of the names that follow them.
+#: Forms of address, by the gender of the names that follow them.
 TITLES = {
-    ("male", "latin"): ("Mr", "Mister", "Herr", "Monsieur", "Señor", "Don"),
-    ("female", "latin"): ("Mrs", "Ms", "Miss", "Frau", "Madame", "Mademoiselle", "Señora", "Señorita", "Doña"),
-    ("male", "cyrillic"): ("Господин", "господин"),
-    ("female", "cyrillic"): ("Госпожа", "госпожа"),
+    "male": ("Mr", "Mister", "Herr", "Monsieur", "Señor", "Don", "Господин", "господин"),
+    "female": ("Mrs", "Ms", "Miss", "Frau", "Madame", "Mademoiselle", "Señora", "Señorita", "Doña", "Госпожа", "госпожа"),
 }
-GIVEN_NAMES = {
-    ("male", "latin"): ("Adam", "Daniel", "David", "Felix", "Gabriel", "Leo", "Martin", "Oscar", "Simon", "Victor"),
-    ("female", "latin"): ("Alice", "Anna", "Clara", "Diana", "Elena", "Eva", "Julia", "Laura", "Maria", "Nora"),
-    ("male", "cyrillic"): ("Антон", "Борис", "Виктор", "Денис", "Иван", "Максим", "Олег", "Павел"),
-    ("female", "cyrillic"): ("Алина", "Анна", "Вера", "Дарья", "Елена", "Ирина", "Мария", "Ольга"),
-}
-#: Syllables that surnames are put together from.
+#: Syllables that names are put together from; a woman's given name ends in an a besides.
 SYLLABLES = {
     "latin": ("bar", "den", "fal", "gor", "hal", "kin", "lan", "mer", "nor", "ris", "sal", "ten", "tor", "ver", "wen", "zel"),
     "cyrillic": ("бар", "вер", "гор", "дан", "зел", "кир", "лан", "мар", "нор", "рис", "сал", "тар", "тер", "фал", "хол", "шан"),
@@ -103,6 +96,12 @@ def _in_case_of(name: Column, surrogate: Column) -> Column:
     return F.when(F.rlike(name, F.lit(r"^(?=.*\p{Lu}{2})\P{Ll}*$")), F.upper(surrogate)).otherwise(surrogate)
 
 
+def _given_core(kind: Column, mention: Column) -> Column:
+    """What tells people of one surname apart; null where no given name is written."""
+    _, given, _, surname = _name_parts(mention)
+    return F.when((kind == "person") & (given != ""), F.concat_ws("|", _same(surname), _same(given)))
+
+
 def _core(kind: Column, mention: Column) -> Column:
     """What makes two mentions the same entity: a surname, or digits and letters without separators."""
     return (F.when(kind == "person", _same(_name_parts(mention)[3]))
@@ -120,63 +119,87 @@ def _pick(words: tuple[str, ...], number: Column) -> Column:
 
 
 def _surrogate(kind: Column, core: Column, key: str, attempt: int) -> Column:
-    """The surrogate core: for numbers as many digits, for names a surname, for e-mail a mailbox."""
+    """The surrogate core: for numbers as many digits, for names a name, for e-mail a mailbox.
+
+    Names get longer with each attempt, so there are always enough of them.
+    """
     secret = F.concat_ws("|", F.lit(key), F.lit(attempt), kind, core)
     digest = F.sha2(secret, 512)
     digits = F.translate(digest, "abcdef", "012345")
     octets = [F.conv(F.substring(digest, 1 + 4 * i, 4), 16, 10).cast("long") % 254 + 1 for i in range(4)]
-    letters = [F.conv(F.substring(digest, 1 + 4 * i, 4), 16, 10).cast("long") for i in range(5)]
-    latin = F.concat(*(_pick(SYLLABLES["latin"], n) for n in letters))
-    surname = F.when(_script(core) == "latin", latin).otherwise(
-        F.concat(*(_pick(SYLLABLES["cyrillic"], n) for n in letters)))
-    return (F.when(kind == "person", F.initcap(surname))
+    letters = [F.conv(F.substring(digest, 1 + 4 * i, 4), 16, 10).cast("long") for i in range(min(5 + attempt, 32))]
+
+    def name(script: str, spared: int) -> Column:
+        return F.concat(*(_pick(SYLLABLES[script], n) for n in letters[spared:]))
+
+    latin = name("latin", 0)
+    surname = F.when(_script(core) == "latin", latin).otherwise(name("cyrillic", 0))
+    given = F.when(_script(core) == "latin", name("latin", 3)).otherwise(name("cyrillic", 3))
+    return (F.when(kind == "person", F.initcap(surname)).when(kind == "given", F.initcap(given))
             .when(kind == "address", F.concat_ws(".", *octets))
             .when(kind == "email", F.concat(latin, F.lit("."), F.substring(digits, 30, 4)))
             .otherwise(digits))
 
 
-def _written(kind: Column, mention: Column, core: Column, surrogate: Column) -> Column:
+def _filled(number: Column, surrogate: Column) -> Column:
+    """Each digit in turn replaced by the next one of the surrogate."""
+    return F.aggregate(
+        F.split(number, ""),
+        F.struct(F.lit(0).alias("at"), F.substring(number, 1, 0).alias("out")),
+        lambda done, c: F.struct(
+            (done["at"] + F.rlike(c, F.lit(r"\d")).cast("int")).alias("at"),
+            F.concat(done["out"], F.when(F.rlike(c, F.lit(r"\d")),
+                                         F.substr(surrogate, done["at"] + 1, F.lit(1))).otherwise(c)).alias("out")))["out"]
+
+
+def _phone(mention: Column, surrogate: Column) -> Column:
+    """A country code that stands apart stays."""
+    fixed = F.length(F.regexp_extract(mention, r"^(\+\d{1,3}(?=[ .(-]))", 1))
+    return F.concat(F.substr(mention, F.lit(1), fixed), _filled(F.substr(mention, fixed + 1), surrogate))
+
+
+def _looks(kind: Column, core: Column, surrogate: Column) -> Column:
+    """The core that a surrogate has once it is written, the same for all spellings of its entity."""
+    mailbox = F.concat(surrogate, F.lit("@mail.example."), F.regexp_extract(core, r"([A-Za-z]+)$", 1))
+    return (F.when(kind == "person", F.upper(surrogate))
+            .when(kind == "given", F.concat_ws("|", F.substring_index(core, "|", 1), F.upper(surrogate)))
+            .when(kind == "email", F.upper(mailbox)).when(kind == "address", surrogate)
+            .otherwise(_filled(core, surrogate)))
+
+
+def _written(kind: Column, mention: Column, surrogate: Column, given_surrogate: Column) -> Column:
     """The surrogate in the form of the mention."""
     mailbox = F.concat(surrogate, F.lit("@mail.example."), F.regexp_extract(mention, r"([A-Za-z]+)$", 1))
     mailbox = F.when(F.rlike(mention, F.lit("[a-z]")), mailbox).otherwise(F.upper(mailbox))
     head, given, particles, surname = _name_parts(mention)
     title = F.regexp_extract(head, rf"^({_TITLE})\.?{_GAP}", 1)
-    number = F.abs(F.xxhash64(surrogate, _same(given)))
-    other = F.coalesce(*(F.when(title.isin(*titles), _pick(GIVEN_NAMES[group], number))
-                         for group, titles in TITLES.items()))
+    ending = F.when(~title.isin(*TITLES["female"]), "").when(_script(given_surrogate) == "latin", "a").otherwise("а")
+    other = F.concat(given_surrogate, ending)
     person = F.concat(head, F.when(given != "", F.concat(_in_case_of(given, other), F.lit(" "))).otherwise(""),
                       particles, _in_case_of(surname, surrogate))
-    # Numbers: each digit in turn takes the next one of the surrogate; a country code stays.
-    fixed = F.length(F.regexp_extract(mention, r"^(\+\d{1,3}(?=[ .(-])|[A-Z]{2})", 1))
-    number = F.aggregate(
-        F.split(F.substr(mention, fixed + 1), ""),
-        F.struct(F.lit(0).alias("at"), F.substring(mention, 1, 0).alias("out")),
-        lambda done, c: F.struct(
-            (done["at"] + F.rlike(c, F.lit(r"\d")).cast("int")).alias("at"),
-            F.concat(done["out"], F.when(F.rlike(c, F.lit(r"\d")),
-                                         F.substr(surrogate, done["at"] + 1, F.lit(1))).otherwise(c)).alias("out")))
     return (F.when(kind == "person", person).when(kind == "email", mailbox)
             .when(kind == "address", surrogate)
-            .otherwise(F.concat(F.substr(mention, F.lit(1), fixed), number["out"])))
+            .when(kind == "phone", _phone(mention, surrogate))
+            .otherwise(_filled(mention, surrogate)))
 
 
 def entity_surrogates(mentions: DataFrame, key: str) -> DataFrame:
     """``mention`` and ``surrogate`` for distinct mentions, distinct for distinct entities."""
     kind = _kind(F.col("mention"))
-    mentions = materialize(mentions.select("mention", kind.alias("kind")).withColumn(
-        "core", _core(F.col("kind"), F.col("mention"))), "entity_mentions")
-    waiting = mentions.select("kind", "core").distinct()
+    mentions = materialize(mentions.select("mention", kind.alias("kind")).select(
+        "mention", "kind", _core(F.col("kind"), F.col("mention")).alias("core"),
+        _given_core(F.col("kind"), F.col("mention")).alias("given")), "entity_mentions")
+    given = mentions.filter("given IS NOT NULL").select(F.lit("given").alias("kind"), F.col("given").alias("core"))
+    entities = materialize(mentions.select("kind", "core").unionByName(given).distinct(), "entities")
+    waiting = entities
     settled: DataFrame | None = None
     attempt = 0
     while True:
-        # Compared as they are written, so that two entities never look alike in a text.
-        one = mentions.groupBy("kind", "core").agg(F.min("mention").alias("mention"))
-        drawn = materialize(waiting.join(one, ["kind", "core"]).withColumn(
+        drawn = materialize(waiting.withColumn(
             "name", _surrogate(F.col("kind"), F.col("core"), key, attempt)).withColumn(
-            "looks", _core(F.col("kind"), _written(F.col("kind"), F.col("mention"), F.col("core"), F.col("name")))),
-            "surrogates_drawn")
+            "looks", _looks(F.col("kind"), F.col("core"), F.col("name"))), "surrogates_drawn")
         first = drawn.groupBy("kind", "looks").agg(F.min("core").alias("core"))
-        free = first.join(mentions.select("kind", F.col("core").alias("looks")), ["kind", "looks"], "left_anti")
+        free = first.join(entities.select("kind", F.col("core").alias("looks")), ["kind", "looks"], "left_anti")
         if settled is not None:
             free = free.join(settled.select("kind", "looks"), ["kind", "looks"], "left_anti")
         good = drawn.join(free.select("kind", "core"), ["kind", "core"], "left_semi")
@@ -186,8 +209,10 @@ def entity_surrogates(mentions: DataFrame, key: str) -> DataFrame:
         if waiting.isEmpty():
             break
         attempt += 1
-    return mentions.join(settled.select("kind", "core", "name"), ["kind", "core"]).select(
-        "mention", _written(F.col("kind"), F.col("mention"), F.col("core"), F.col("name")).alias("surrogate"))
+    given = settled.filter("kind = 'given'").select(F.col("core").alias("given"), F.col("name").alias("given_name"))
+    return (mentions.join(settled.select("kind", "core", "name"), ["kind", "core"]).join(given, "given", "left")
+            .select("mention", _written(F.col("kind"), F.col("mention"), F.col("name"), F.col("given_name"))
+                    .alias("surrogate")))
 
 
 def replace_personal_data(docs: DataFrame, key: str, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
