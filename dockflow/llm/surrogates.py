@@ -35,6 +35,9 @@ SYLLABLES = {
     "cyrillic": ("бар", "вер", "гор", "дан", "зел", "кир", "лан", "мар", "нор", "рис", "сал", "тар", "тер", "фал", "хол", "шан"),
 }
 
+#: Country codes at the start of phone numbers that are long enough to have one.
+COUNTRY_CODE = r"^(?:[17]|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|\d{3})(?=\d{6})"
+
 _TITLE = "|".join(t for titles in TITLES.values() for t in titles)
 _GAP = r"[ \xA0]"
 #: What may stand between a form of address and the name.
@@ -107,6 +110,8 @@ def _core(kind: Column, mention: Column) -> Column:
     return (F.when(kind == "person", _same(_name_parts(mention)[3]))
             .when(kind == "address", mention)
             .when(kind == "email", F.upper(mention))
+            .when(kind == "phone", F.concat(F.when(F.rlike(mention, F.lit(r"^(?:\+|00)")), "").otherwise("1"),
+                                            F.regexp_replace(_marked(mention), "[^0-9]", "")))
             .otherwise(F.regexp_replace(mention, r"[^0-9A-Z]", "")))
 
 
@@ -136,6 +141,7 @@ def _surrogate(kind: Column, core: Column, key: str, attempt: int) -> Column:
     surname = F.when(_script(core) == "latin", latin).otherwise(name("cyrillic", 0))
     given = F.when(_script(core) == "latin", name("latin", 3)).otherwise(name("cyrillic", 3))
     return (F.when(kind == "person", F.initcap(surname)).when(kind == "given", F.initcap(given))
+            .when(kind == "phone", F.concat(F.regexp_extract(core, COUNTRY_CODE, 0), digits))
             .when(kind == "address", F.concat_ws(".", *octets))
             .when(kind == "email", F.concat(latin, F.lit("."), F.substring(digits, 30, 4)))
             .otherwise(digits))
@@ -152,10 +158,15 @@ def _filled(number: Column, surrogate: Column) -> Column:
                                          F.substr(surrogate, done["at"] + 1, F.lit(1))).otherwise(c)).alias("out")))["out"]
 
 
+def _marked(phone: Column) -> Column:
+    """A phone number with O for the zeros that only some spellings have: 00 for +, and (0)."""
+    return F.regexp_replace(phone, r"^0(?=0)|(?<=^[0O])0|(?<=\()0(?=\))", "O")
+
+
 def _phone(mention: Column, surrogate: Column) -> Column:
-    """A country code that stands apart stays."""
-    fixed = F.length(F.regexp_extract(mention, r"^(\+\d{1,3}(?=[ .(-]))", 1))
-    return F.concat(F.substr(mention, F.lit(1), fixed), _filled(F.substr(mention, fixed + 1), surrogate))
+    """The surrogate starts with the country code, which some spellings leave out."""
+    own = F.when(F.rlike(mention, F.lit(r"^(?:\+|00)")), surrogate).otherwise(F.substring(surrogate, 2, 128))
+    return F.translate(_filled(_marked(mention), own), "O", "0")
 
 
 def _looks(kind: Column, core: Column, surrogate: Column) -> Column:
