@@ -52,6 +52,10 @@ _BAD_NAMES = re.compile(
     r"|sidebar|signup|social|sponsor\w*|subscri\w+|tags|toolbar|widget|complementary|contentinfo)(?=$|[\s_-])", re.I)
 _GOOD_NAMES = re.compile(
     r"(?:^|[\s_-])(?:article\w*|body|content|entry|main|post|story|text)(?=$|[\s_-])", re.I)
+#: From here on a class name tells what a page has or is about, not what the element is.
+_ABOUT = re.compile(r"(?:(?<=[\s_-])|^)(?:has|with|without|no|category|tag)[_-]\S*", re.I)
+#: Styles that hide what overflows, not the element.
+_CLIPPED = re.compile(r"\b(?:overflow(?:-[xy])?|backface(?:-visibility)?)\s*[:-]\s*hidden\b", re.I)
 _SENTENCE = re.compile(r"[.!?…](?:\s|$)")
 
 
@@ -61,6 +65,8 @@ class Element:
     parent: Element | None
     depth: int
     leaning: float  # of the element and all around it
+    by_tags: float  # the same without class names
+    inner: float  # the same without class names around the nearest article or main element
 
 
 @dataclass(slots=True)
@@ -71,25 +77,32 @@ class Block:
 
 
 def _open(tag: str, attributes: str, parent: Element) -> Element:
-    leaning = _TAGS.get(tag, 0.0)
-    if tag == "header" and parent.leaning >= 3:
-        leaning = -1.0  # the headline of an article
+    by_tag, by_name = _TAGS.get(tag, 0.0), 0.0
     if attributes:
         names = " ".join(a or b or c for a, b, c in _NAME.findall(attributes))
         if names and tag not in ("html", "body"):
+            names = _ABOUT.sub("", names)
             if _BAD_NAMES.search(names):
-                leaning -= 9.0
+                by_name = -9.0
             elif _GOOD_NAMES.search(names):
-                leaning += 2.0
-        if _HIDDEN.search(attributes):
-            leaning -= 9.0
-    return Element(tag, parent, parent.depth + 1, max(-12.0, min(6.0, parent.leaning + leaning)))
+                by_name = 2.0
+        if _HIDDEN.search(attributes) and _HIDDEN.search(_CLIPPED.sub("", attributes)):
+            by_tag -= 9.0
+
+    def within(around: float, own: float) -> float:
+        if tag == "header" and around >= 3:
+            own += -1.0 - _TAGS[tag]  # the headline of an article
+        return max(-12.0, min(6.0, around + own))
+
+    return Element(tag, parent, parent.depth + 1, within(parent.leaning, by_tag + by_name),
+                   within(parent.by_tags, by_tag),
+                   within(parent.by_tags if tag in ("article", "main") else parent.inner, by_tag + by_name))
 
 
 def blocks_of(page: str) -> list[Block]:
     """The text blocks of a page in order, white space made single."""
     at, found, texts, linked, in_link = 0, [], [], 0, False
-    here = root = Element("", None, 0, 0.0)
+    here = root = Element("", None, 0, 0.0, 0.0, 0.0)
 
     def end_block() -> None:
         nonlocal texts, linked
@@ -204,9 +217,22 @@ class Flow:
         return [x >= 0 for x in level]
 
 
+def block_costs(blocks: list[Block]) -> list[float]:
+    """The evidence of each block.
+
+    A wrapper with an unwanted class name may be a sidebar with teasers, or hold the
+    article of the page. It's the latter if the articles in such wrappers have more
+    text than all other content; then the wrappers' names don't count.
+    """
+    costs = [evidence(b) for b in blocks]
+    inner = [c - b.element.leaning + b.element.inner for b, c in zip(blocks, costs)]
+    gained = sum(len(b.text) for b, c, i in zip(blocks, costs, inner) if c <= 0 < i)
+    return inner if gained > sum(len(b.text) for b, c in zip(blocks, costs) if c > 0) else costs
+
+
 def content_blocks(blocks: list[Block], smoothness: float = 2.0) -> list[bool]:
     """Which blocks are content, by minimum cut."""
-    costs = [evidence(b) for b in blocks]
+    costs = block_costs(blocks)
     if not costs or max(costs) <= 0 or min(costs) > 0:
         return [c > 0 for c in costs]
     n = len(blocks)
