@@ -62,22 +62,31 @@ class TextIds:
 
     The vocabulary drops white space and never merges across it or across the
     borders of letters, digits and punctuation, so a text's ids are those of its
-    stems in order. Stems repeat, so few reach the tokenizer.
+    stems in order. Stems repeat, so few reach the tokenizer. Texts that spell out an
+    added token, such as one for the end of a text, reach it whole: the token has one id.
     """
 
     def __init__(self, vocabulary: str, memory: int = 400_000):
         from tokenizers import Tokenizer
         self.tokenizer = Tokenizer.from_str(vocabulary)
-        self.tokenizer.encode_special_tokens = True
+        self.added = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
         self.stems = StemIds(self.tokenizer.model, memory)
 
     def __call__(self, text: str) -> bytes:
+        if any(token in text for token in self.added):
+            return self._encoded(text)
+        return self._of_stems(text)
+
+    def _encoded(self, text: str) -> bytes:
+        return _packed(self.tokenizer.encode(text, add_special_tokens=False).ids)
+
+    def _of_stems(self, text: str) -> bytes:
         if _PLAIN.fullmatch(text):
             return b"".join(map(self.stems.__getitem__, _SPLIT.findall(text.lower())))
         words = text.replace("\n", " ").split(" ")
         if len(words) > 1:
-            return b"".join(map(self, words))
-        return _packed(self.tokenizer.encode(text, add_special_tokens=False).ids)
+            return b"".join(map(self._of_stems, words))
+        return self._encoded(text)
 
 
 def _packed(ids: list[int]) -> bytes:
