@@ -30,8 +30,8 @@ from dockflow.operators.workers import ship_package
 #: Elements whose whole content is never text of the page.
 _SKIPPED = "script|style|title|noscript|template|textarea|select|button|svg|iframe|object"
 _TOKEN = re.compile(
-    rf"<!--.*?(?:-->|\Z)|<({_SKIPPED})\b[^>]*(?<!/)>.*?(?:</\1\s*>|\Z)"
-    r"""|<(/?)([a-zA-Z][^\s/>]*)((?:"[^"]*"|'[^']*'|[^>"'])*+)>|<[!?/][^>]*>""", re.S | re.I)
+    rf"<!--.*?(?:-->|\Z)|<({_SKIPPED})(?=[\s/>])[^>]*(?<!/)>.*?(?:</\1\s*>|\Z)"
+    r"""|<(/?)([a-zA-Z][^\s/>]*)((?:=\s*(?:"[^"]*"|'[^']*'|[^\s>"'][^\s>]*)?|[^>=])*+)>|<[!?/][^>]*>""", re.S | re.I)
 _BLOCKS = frozenset(
     "address article aside blockquote body br caption dd details dialog div dl dt fieldset figcaption "
     "figure footer form h1 h2 h3 h4 h5 h6 head header hr html li main menu nav ol p pre section "
@@ -46,10 +46,11 @@ _TAGS = {"article": 4.0, "main": 3.0, "nav": -9.0, "aside": -9.0, "footer": -9.0
 _NAME = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
 _HIDDEN = re.compile(r"""\bhidden\b(?!\s*=\s*["']?false)|display\s*:\s*none|aria-hidden\s*=\s*["']?true""", re.I)
 _BAD_NAMES = re.compile(
-    r"(?:^|[\s_-])(?:ads?|advert\w*|adsense|banner|breadcrumbs?|comments?|comment-?list|respond|repl(?:y|ies)"
-    r"|consent|cookies?|copyright|disclaimer|disqus|footer|gdpr|login|masthead|menu|modal|nav|navbar|navigation"
-    r"|newsletter|notices?|notification|pagination|popup|promo\w*|recommend\w*|related|search|share|sharing"
-    r"|sidebar|signup|social|sponsor\w*|subscri\w+|tags|toolbar|widget|complementary|contentinfo)(?=$|[\s_-])", re.I)
+    r"(?:^|[\s_-])(?:ads?|advert\w*|adsense|alerts?|alertdialog|announcements?|banner|breadcrumbs?|comments?|comment-?list"
+    r"|respond|responses?|repl(?:y|ies)|consent|cookies?|copyright|disclaimer|discussions?|disqus|feedback|footer|gdpr"
+    r"|guestbook|login|masthead|menu|modal|nav|navbar|navigation|newsletter|notices?|notifications?|pagination|paywall"
+    r"|popup|privacy|promo\w*|recommend\w*|related|search|share|sharing|sidebar|signup|snackbar|social|sponsor\w*"
+    r"|subscri\w+|tags|talkback|toast|toolbar|widget|complementary|contentinfo)(?=$|[\s_-])", re.I)
 _GOOD_NAMES = re.compile(
     r"(?:^|[\s_-])(?:article\w*|body|content|entry|main|post|story|text)(?=$|[\s_-])", re.I)
 #: From here on a class name tells what a page has or is about, not what the element is.
