@@ -198,9 +198,11 @@ def sweep_requests(feats: Features, classes, model) -> DataFrame:
     Each booking becomes 24 rows with startdate_hour replaced (a bounded
     fan-out), the forest scores them in one transform, and the 24 rows of a
     booking are folded back into a 24 x 3 matrix. Bookings are shuffled by id
-    before the fan-out, so their 24 rows needn't be.
+    before the fan-out, so their 24 rows needn't be; the number of partitions is
+    given, as it must suit the rows after the fan-out.
     """
-    swept = (feats.table.repartition("id_1").withColumn("__real_hour", F.col("startdate_hour"))
+    parts = int(feats.table.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    swept = (feats.table.repartition(parts, "id_1").withColumn("__real_hour", F.col("startdate_hour"))
              .withColumn("startdate_hour", F.explode(F.sequence(F.lit(0), F.lit(23)))))
     scored = M.tree_predict(model, swept, FEATURE_COLUMNS, classes, keep=("id_1", "startdate_hour"))
     rows = scored.select("id_1", F.struct(F.col("startdate_hour").alias("h"),

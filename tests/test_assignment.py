@@ -124,7 +124,8 @@ def test_assignment_on_spark_is_optimal_and_feasible(spark):
             demand[(f"plan{p}", f"truck{t}")] = (cap, np.array(m).reshape(-1))
     req = _requests(spark, rows)
     v = A.validate_requests(req)
-    trucks = A.plan_trucks(v, A.plan_status(v))
+    status = A.plan_status(v)
+    trucks = A.plan_trucks(v, status)
     out = A.assign(trucks).toPandas()
     assert not out.duplicated(["plan_id", "hour", "period"]).any()
     for p in range(4):
@@ -136,8 +137,8 @@ def test_assignment_on_spark_is_optimal_and_feasible(spark):
             scores = np.array([demand[k][1] for k in keys])
             pairs = max_weight_slots(scores, [demand[k][0] for k in keys])
             assert abs(got.probability.sum() - sum(scores[t, c] for t, c in pairs)) < 1e-9
-    audit = A.audit(A.assign(trucks), trucks).collect()
-    assert all(r["trucks_off_demand"] == 0 and r["cells_shared"] == 0 for r in audit)
+    audit = A.audit(A.assign(trucks), trucks, status.where("status = 'feasible'")).collect()
+    assert len(audit) == 4 and all(r["trucks_off_demand"] == 0 and r["cells_shared"] == 0 for r in audit)
 
 
 def test_one_truck_takes_its_best_cells(spark, sf01):

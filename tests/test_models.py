@@ -138,3 +138,12 @@ def test_forest_feature_importance_ranks_all_features(spark, sf001):
 def test_knn_matches_exhaustive_statement(spark, sf01):
     from tests.conftest import assert_same
     assert_same(MD.knn_punctuality(spark, sf01), MD.KNN_PUNCTUALITY_SQL, sf01)
+
+
+def test_knn_never_broadcasts_the_expanded_queries(spark):
+    from dockflow.operators.knn import joinable, same_cell_pairs
+    queries = spark.range(10).selectExpr("id AS q_id", "id AS qc0", "1L AS rho0")
+    train = spark.range(100_000).selectExpr("id AS t_id", "id % 10 AS c0")
+    for rows, join in ((100_000, "BroadcastHashJoin"), (99_999, "ShuffledHashJoin")):
+        plan = same_cell_pairs(queries, joinable(train, rows), [{"last": 9}])._jdf.queryExecution().toString()
+        assert f"{join} [c0" in plan and "BuildRight" in plan and "BuildLeft" not in plan
