@@ -18,12 +18,12 @@ booking that holds a tenth of all order links from landing in one task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from dockflow.functions import punctuality as P
 from dockflow.operators.joins import link_join
-from dockflow.operators.top1 import any_row_per_key, top1_per_key
+from dockflow.operators.top1 import any_row_per_key, running_top1, top1_per_key
 
 BOOKING_COLS = ["startdate", "palletamount", "handling", "duration"]
 CARRIER_COLS = ["code", "name"]
@@ -147,3 +147,36 @@ def labelled_bookings(slotbooking: DataFrame, carrier: DataFrame, transport_orde
     lo, hi = bucket_range
     labelled = with_label(complete_outbound(latest))
     return labelled.where(F.col("punctuality_class").between(lo, hi))
+
+
+def label_history(slotbooking: DataFrame, carrier: DataFrame, transport_order: DataFrame,
+                  slotbooking_carrier: DataFrame, slotbooking_order: DataFrame,
+                  slotbooking_arrival: DataFrame, order_arrival: DataFrame) -> DataFrame:
+    """id_1, export_no, previous_class and punctuality_class after each export that changed a booking's class.
+
+    Bookings and orders count from the first export they came in, carriers and
+    links always. A booking's winning order is carried on from export to export,
+    so nothing is computed again for exports that bring the booking no order.
+    """
+    def first(arrival: DataFrame, key: str, name: str) -> DataFrame:
+        return arrival.groupBy(key).agg(F.min("export_no").alias(name))
+
+    orders = transport_order.select(F.col("id").alias("order_id"), *ORDER_COLS).join(
+        first(order_arrival, "order_id", "order_export"), "order_id")
+    linked = slotbooking_order.where(F.col("slotbooking_id").isNotNull()).join(orders, "order_id")
+    # An order that came before its booking counts from the booking's export on.
+    dated = linked.join(first(slotbooking_arrival, "slotbooking_id", "booking_export"), "slotbooking_id").withColumn(
+        "export_no", F.greatest("order_export", "booking_export"))
+    winners = running_top1(dated, "slotbooking_id", "export_no", [("changeddate", "desc"), ("order_id", "asc")],
+                           ["order_id", *ORDER_COLS]).withColumnRenamed("slotbooking_id", "id_1")
+    bookings = any_row_per_key(slotbooking.select(F.col("id").alias("id_1"), *BOOKING_COLS), ["id_1"], BOOKING_COLS)
+    carriers = _carrier_winners(slotbooking_carrier, carrier).withColumnRenamed("slotbooking_id", "id_1")
+    complete = F.col("handling") == F.lit(P.OUTBOUND)
+    for c in REQUIRED_COLS:
+        complete = complete & F.col(c).isNotNull()
+    classes = with_label(bookings.join(carriers, "id_1").join(winners, "id_1")).select(
+        "id_1", "export_no", F.when(complete, F.col("punctuality_class")).cast("int").alias("punctuality_class"))
+    before = F.lag("punctuality_class").over(Window.partitionBy("id_1").orderBy("export_no"))
+    return (classes.withColumn("previous_class", before)
+            .where(~F.col("previous_class").eqNullSafe(F.col("punctuality_class")))
+            .select("id_1", "export_no", "previous_class", "punctuality_class"))

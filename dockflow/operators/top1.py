@@ -15,7 +15,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -50,6 +50,20 @@ def top1_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[tuple[str,
     return out.select(*keys, *[F.col(f"__best.{c}").alias(c) for c in order_cols + carried])
 
 
+def running_top1(df: DataFrame, key: str, step: str, order: Sequence[tuple[str, str]],
+                 payload: Sequence[str]) -> DataFrame:
+    """The first row by ``order`` among those of a ``key`` up to each ``step`` that it has.
+
+    The best row of each step is an aggregate, so the window that carries the
+    winner on sees one row per key and step, however many rows a key has.
+    """
+    best = F.max(F.struct(*_order_fields(order), *[F.col(c).alias(c) for c in payload]))
+    so_far = Window.partitionBy(key).orderBy(step).rowsBetween(Window.unboundedPreceding, 0)
+    steps = df.groupBy(key, step).agg(best.alias("__best"))
+    return steps.withColumn("__best", F.max("__best").over(so_far)).select(
+        key, step, *[F.col(f"__best.{c}").alias(c) for c in payload])
+
+
 def any_row_per_key(df: DataFrame, keys: Sequence[str], payload: Sequence[str]) -> DataFrame:
     """One row per key; where rows differ, the largest by payload (deterministic)."""
     best = F.max(F.struct(*[F.col(c).alias(c) for c in payload])).alias("__best")

@@ -124,6 +124,12 @@ def carrier_day_windows(spark: SparkSession, data_dir: str) -> DataFrame:
         F.countDistinct("daywindow_id").alias("day_windows"))
 
 
+def booking_label_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """After which weekly export each booking got, changed or lost its punctuality class."""
+    t = booking_tables(spark, data_dir) | read_tables(spark, data_dir, "slotbooking_arrival", "order_arrival")
+    return B.label_history(**t)
+
+
 # --- DuckDB statements of the same results -------------------------------------------------
 
 BOOKING_CARRIER_JOIN_SQL = """
@@ -219,3 +225,28 @@ JOIN bookingwindow_carrier bc ON w.bookingwindow_id = bc.bookingwindow_id
 JOIN carrier c ON bc.carrier_id = c.id
 GROUP BY c.id, c.code, c.name
 """
+
+# Labels every booking anew for each export, over the rows that came by then.
+BOOKING_LABEL_HISTORY_SQL = """
+WITH e AS (SELECT DISTINCT export_no FROM (SELECT export_no FROM slotbooking_arrival UNION ALL
+                                           SELECT export_no FROM order_arrival)),
+ba AS (SELECT slotbooking_id, min(export_no) AS since FROM slotbooking_arrival GROUP BY ALL),
+oa AS (SELECT order_id, min(export_no) AS since FROM order_arrival GROUP BY ALL),
+c AS (SELECT l.slotbooking_id, c.id AS carrier_id, c.code, c.name
+      FROM slotbooking_carrier l JOIN carrier c ON l.carrier_id = c.id),
+r AS (SELECT b.id AS id_1, e.export_no, b.startdate, b.palletamount, b.handling, b.duration, c.code, c.name,
+             o.productcategory, o.loadingpta, round_even(o.punctuality, 0) AS p, round_even(b.duration, 0) AS d
+      FROM slotbooking b JOIN ba ON ba.slotbooking_id = b.id JOIN c ON c.slotbooking_id = b.id
+      JOIN slotbooking_order l ON l.slotbooking_id = b.id JOIN transport_order o ON o.id = l.order_id
+      JOIN oa ON oa.order_id = o.id JOIN e ON e.export_no >= ba.since AND e.export_no >= oa.since
+      QUALIFY row_number() OVER (PARTITION BY b.id, e.export_no
+                                 ORDER BY o.changeddate DESC NULLS LAST, c.carrier_id, o.id) = 1),
+k AS (SELECT id_1, export_no, CASE
+        WHEN startdate IS NULL OR palletamount IS NULL OR code IS NULL OR name IS NULL OR productcategory IS NULL
+             OR loadingpta IS NULL OR p IS NULL OR d IS NULL OR handling IS DISTINCT FROM 'E02_OUTBOUND' THEN NULL
+        ELSE CAST(sign(floor(CASE WHEN p > 0 THEN p - d ELSE p END / 60)) AS INTEGER) END AS punctuality_class
+      FROM r),
+h AS (SELECT *, lag(punctuality_class) OVER (PARTITION BY id_1 ORDER BY export_no) AS previous_class FROM k)
+SELECT id_1, export_no, previous_class, punctuality_class FROM h
+WHERE previous_class IS DISTINCT FROM punctuality_class
+"""

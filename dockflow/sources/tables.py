@@ -71,6 +71,36 @@ TABLE_SCHEMAS: dict[str, T.StructType] = {
 
 TABLE_NAMES = list(TABLE_SCHEMAS)
 
+# What the exports are planned with and when they came.
+TABLE_SCHEMAS |= {
+    # Docks open per slot cell of a site.
+    "site_dock": T.StructType([
+        T.StructField("site", T.StringType()),
+        T.StructField("hour", T.IntegerType()),
+        T.StructField("period", T.IntegerType()),
+        T.StructField("docks", T.IntegerType()),
+    ]),
+    # Weekday and opening hours of each day window, in minutes of the day.
+    "daywindow": T.StructType([
+        T.StructField("daywindow_id", T.LongType()),
+        T.StructField("weekday", T.IntegerType()),
+        T.StructField("opens_minute", T.IntegerType()),
+        T.StructField("closes_minute", T.IntegerType()),
+    ]),
+    # The weekly exports that a booking or an order came in.
+    "slotbooking_arrival": T.StructType([
+        T.StructField("slotbooking_id", T.LongType()),
+        T.StructField("export_no", T.LongType()),
+    ]),
+    "order_arrival": T.StructType([
+        T.StructField("order_id", T.LongType()),
+        T.StructField("export_no", T.LongType()),
+    ]),
+    # The truck requests again, each with the batch it arrived in.
+    "truck_request_log": T.StructType([
+        *TABLE_SCHEMAS["truck_request"].fields, T.StructField("batch_no", T.LongType())]),
+}
+
 
 def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"

@@ -13,7 +13,7 @@ import pandas as pd
 import pytest
 
 from dockflow.session import build_session, ensure_checkpoint_dir
-from dockflow.sources.tables import TABLE_NAMES
+from dockflow.sources.tables import TABLE_SCHEMAS
 
 
 def data_root() -> str:
@@ -56,7 +56,7 @@ def odd() -> str:
 
 def duck(data_dir: str) -> duckdb.DuckDBPyConnection:
     con = duckdb.connect()
-    for t in TABLE_NAMES:
+    for t in TABLE_SCHEMAS:
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM '{data_dir}/{t}.parquet'")
     return con
 
