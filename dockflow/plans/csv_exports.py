@@ -17,6 +17,8 @@ from dockflow.session import checkpoint_root, new_run_dir
 from dockflow.sources.tables import read_table
 
 BOOKING_FILE = "slotbooking.csv"
+CARRIER_FILE = "carrier.csv"
+CARRIER_HEADER = ["id", "code", "name", "active"]
 BOOKING_HEADER = ["id", "startdate", "palletamount", "handling", "duration"]
 
 
@@ -178,6 +180,30 @@ def csv_booking_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(paths["bookings"])
 
 
+def carrier_master_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per carrier id: whether the master has it, how many exports list it, and how many codes and names it has.
+
+    Master and exports are put below each other and grouped, so carriers missing on
+    either side need no join.
+    """
+    export = read_table(spark, data_dir, "csv_export").where(F.col("file_name") == CARRIER_FILE)
+    lines = CL.csv_lines(export)
+    readable = CL.csv_files(lines).where(
+        F.col("readable") & (F.col("columns") == F.array(*map(F.lit, CARRIER_HEADER)))).select(*CL.FILE_KEYS)
+
+    def field(i: int):
+        return PX.null_if_token(CL.unquote_field(F.try_element_at("raw_fields", F.lit(i))))
+
+    listed = lines.where((F.col("line_no") > 1) & ~F.col("blank")).join(readable, CL.FILE_KEYS, "left_semi").select(
+        PX.parse_integer(field(1)).alias("carrier_id"), "directory", field(2).alias("code"), field(3).alias("name"))
+    master = read_table(spark, data_dir, "carrier").select(
+        F.col("id").alias("carrier_id"), F.lit(None).cast("string").alias("directory"), "code", "name")
+    return (listed.where("carrier_id IS NOT NULL").unionByName(master).groupBy("carrier_id")
+            .agg(F.bool_or(F.col("directory").isNull()).alias("in_master"),
+                 F.count_distinct("directory").alias("exports"), F.count_distinct("code").alias("code_variants"),
+                 F.count_distinct("name").alias("name_variants")))
+
+
 # --- DuckDB statements of the same results -------------------------------------------------
 
 _LINES_SQL = f"""
@@ -303,3 +329,18 @@ SELECT ok.directory, ok.file_name,
        CASE WHEN readable THEN NULL ELSE 'malformed' END AS error
 FROM ok LEFT JOIN tt USING (directory, file_name)
 """
+
+CARRIER_MASTER_RECONCILIATION_SQL = f"""
+WITH cells AS ({CSV_CELLS_SQL}),
+f AS (SELECT directory FROM cells WHERE file_name = 'carrier.csv' GROUP BY directory
+      HAVING list(DISTINCT column_name || position ORDER BY column_name || position) = ['active4', 'code2', 'id1', 'name3']),
+l AS (SELECT directory, max(value) FILTER (WHERE position = 1) AS id, max(value) FILTER (WHERE position = 2) AS code,
+             max(value) FILTER (WHERE position = 3) AS name
+      FROM cells SEMI JOIN f USING (directory) WHERE file_name = 'carrier.csv' GROUP BY directory, line_no),
+a AS (SELECT TRY_CAST(id AS BIGINT) AS carrier_id, directory, code, name FROM l
+      WHERE regexp_full_match(trim(id), '[+-]?[0-9]+') AND TRY_CAST(id AS BIGINT) IS NOT NULL
+      UNION ALL SELECT id, NULL, code, name FROM carrier)
+SELECT carrier_id, bool_or(directory IS NULL) AS in_master, count(DISTINCT directory) AS exports,
+       count(DISTINCT code) AS code_variants, count(DISTINCT name) AS name_variants
+FROM a GROUP BY carrier_id
+"""
