@@ -6,16 +6,17 @@ order). Each micro-batch reduces its new (booking, order) pairs to the best
 order per booking -- latest change first, NULL last, then smallest order id --
 and appends those to the ``winners`` table. Because the winner is a maximum,
 merging is idempotent and order-free: a late order with an older change date
-never displaces a newer one, and a replayed batch changes nothing. The labels
-are the winners joined with the static booking and carrier tables, filtered
-and labelled exactly as in the batch pipeline, and written as a table after
-each run.
+never displaces a newer one, and a replayed batch changes nothing.
+
+The labels are kept as one table of changes. Each micro-batch labels the bookings
+whose orders it brought, joined with the static booking and carrier tables and
+filtered as in the batch pipeline, and appends them with its number; bookings that
+have no label, or lost it, are marked as deleted. A booking's newest row is the
+current one (:func:`current`), whether the job runs once or continuously.
 """
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -34,25 +35,37 @@ def order_pairs(orders: DataFrame, links: DataFrame) -> DataFrame:
     return links.join(orders.select(F.col("id").alias("order_id"), *B.ORDER_COLS), "order_id", "inner")
 
 
-def update(orders: DataFrame, links: DataFrame, job_dir: str, every: str | None = None):
+def update(orders: DataFrame, links: DataFrame, job_dir: str, slotbooking: DataFrame, carrier: DataFrame,
+           slotbooking_carrier: DataFrame, every: str | None = None):
     """Catch up (or, with ``every``, keep running) into ``job_dir``."""
     winners = f"{job_dir}/winners"
 
     def merge(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
         best = top1_per_key(batch, ["slotbooking_id"], ORDER_ORDER, B.ORDER_COLS)
         best.withColumn("batch_id", F.lit(batch_id)).write.mode("append").parquet(winners)
+        written = spark.read.parquet(winners)
+        touched = written.where(F.col("batch_id") == batch_id).select("slotbooking_id").distinct()
+        known = top1_per_key(written.join(touched, "slotbooking_id", "left_semi"), ["slotbooking_id"],
+                             ORDER_ORDER, B.ORDER_COLS).withColumnRenamed("slotbooking_id", "id_1")
+        labels = touched.withColumnRenamed("slotbooking_id", "id_1").join(
+            label_winners(known, slotbooking, carrier, slotbooking_carrier), "id_1", "left")
+        labels.select("id_1", F.lit(batch_id).alias("batch_id"), F.col("punctuality_class").isNull().alias("deleted"),
+                      "punctuality_class", "changeddate").write.mode("append").parquet(f"{job_dir}/labels")
 
     return run_available(order_pairs(orders, links).writeStream.foreachBatch(merge),
                          f"{job_dir}/checkpoint", every=every)
 
 
-def current(spark: SparkSession, job_dir: str, slotbooking: DataFrame, carrier: DataFrame,
-            slotbooking_carrier: DataFrame) -> DataFrame:
-    winners = top1_per_key(spark.read.parquet(f"{job_dir}/winners"), ["slotbooking_id"],
-                           ORDER_ORDER, B.ORDER_COLS).withColumnRenamed("slotbooking_id", "id_1")
-    bookings = any_row_per_key(slotbooking.select(F.col("id").alias("id_1"), *B.BOOKING_COLS),
+def label_winners(winners: DataFrame, slotbooking: DataFrame, carrier: DataFrame,
+                  slotbooking_carrier: DataFrame) -> DataFrame:
+    """The labels of bookings (id_1) with these winning orders; those without a label are left out."""
+    def only(df: DataFrame, key: str) -> DataFrame:
+        return df.join(winners.select(F.col("id_1").alias(key)), key, "left_semi")
+
+    bookings = any_row_per_key(only(slotbooking, "id").select(F.col("id").alias("id_1"), *B.BOOKING_COLS),
                                ["id_1"], B.BOOKING_COLS)
-    links = slotbooking_carrier.where(F.col("slotbooking_id").isNotNull() & F.col("carrier_id").isNotNull())
+    links = only(slotbooking_carrier, "slotbooking_id").where("carrier_id IS NOT NULL")
     carriers = top1_per_key(
         links.join(carrier.select(F.col("id").alias("carrier_id"), *B.CARRIER_COLS), "carrier_id"),
         ["slotbooking_id"], [("carrier_id", "asc")], B.CARRIER_COLS).withColumnRenamed("slotbooking_id", "id_1")
@@ -64,18 +77,22 @@ def current(spark: SparkSession, job_dir: str, slotbooking: DataFrame, carrier:
     return B.with_label(kept).select("id_1", "punctuality_class", "changeddate")
 
 
+def current(spark: SparkSession, job_dir: str) -> DataFrame:
+    """The current label of every booking that has one."""
+    newest = F.max(F.struct("batch_id", "deleted", "punctuality_class", "changeddate")).alias("last")
+    return (spark.read.parquet(f"{job_dir}/labels").groupBy("id_1").agg(newest).where("NOT last.deleted")
+            .select("id_1", "last.punctuality_class", "last.changeddate"))
+
+
 def booking_label_stream(spark: SparkSession, data_dir: str, job_dir: str | None = None) -> DataFrame:
     """Labels from orders and order links read as streams; other tables static.
 
     With the ``job_dir`` of an earlier run, only files that came since are read.
     """
     job_dir = job_dir or new_run_dir(spark, "booking_label_stream")
-    update(read_stream(spark, data_dir, "transport_order"),
-           read_stream(spark, data_dir, "slotbooking_order"), job_dir)
-    t = read_tables(spark, data_dir, "slotbooking", "carrier", "slotbooking_carrier")
-    labels_path = f"{job_dir}/labels/run-{uuid.uuid4().hex}"
-    current(spark, job_dir, t["slotbooking"], t["carrier"], t["slotbooking_carrier"]).write.parquet(labels_path)
-    return spark.read.parquet(labels_path)
+    update(read_stream(spark, data_dir, "transport_order"), read_stream(spark, data_dir, "slotbooking_order"),
+           job_dir, **read_tables(spark, data_dir, "slotbooking", "carrier", "slotbooking_carrier"))
+    return current(spark, job_dir)
 
 
 # --- DuckDB statement of the same result ----------------------------------------------------

@@ -66,18 +66,31 @@ def test_label_stream_matches_batch_with_late_orders(spark, sf001):
 
     def run():
         labels.update(_folder_stream(spark, f"{src}/orders", "transport_order"),
-                      _folder_stream(spark, f"{src}/links", "slotbooking_order"), job)
+                      _folder_stream(spark, f"{src}/links", "slotbooking_order"), job,
+                      t["slotbooking"], t["carrier"], t["slotbooking_carrier"])
 
     run()
     o2.write.parquet(f"{src}/orders/2")
     l1.write.parquet(f"{src}/links/2")
     run()
     run()  # nothing new: no change
-    got = labels.current(spark, job, t["slotbooking"], t["carrier"], t["slotbooking_carrier"])
+    got = labels.current(spark, job)
     want = labelled(spark, sf001)
     assert got.count() == want.count()
     assert _rows(got.select("id_1", "punctuality_class")) == _rows(want.select("id_1", "punctuality_class"))
 
+    # Made up: a newer order without a category removes one booking, one two hours late relabels another.
+    gone, late = [r["id_1"] for r in want.select("id_1").orderBy("id_1").limit(2).collect()]
+    new = dt.datetime(2030, 1, 1)
+    spark.createDataFrame([(BIG + 1, None, new, 5.0, new), (BIG + 2, "DRY", new, 2000.0, new)],
+                          TABLE_SCHEMAS["transport_order"]).write.parquet(f"{src}/orders/3")
+    spark.createDataFrame([(gone, BIG + 1), (late, BIG + 2)],
+                          TABLE_SCHEMAS["slotbooking_order"]).write.parquet(f"{src}/links/3")
+    run()
+    before, now = ({r["id_1"]: r["punctuality_class"] for r in df.collect()} for df in (want, labels.current(spark, job)))
+    del before[gone]
+    assert now == before | {late: 1}
+
 
 BIG = 10_000_000_000_000_000
 T0 = dt.datetime(2025, 5, 5, 9, 0)
