@@ -1,7 +1,9 @@
 """Personal data replaced by surrogates of the same kind and form.
 
-E-mail, card, phone, tax and network numbers are found by pattern, persons by the
-form of address before their name. Each distinct entity gets one surrogate, made
+E-mail, card, phone, tax and network numbers are found by pattern, card numbers also
+by their check digit, and persons by the form of address or degree before their name.
+Where a person's surname or single given name stands alone in the same document, it
+is replaced too. Each distinct entity gets one surrogate, made
 from a keyed hash: digits become digits between the same separators, an address
 keeps its top-level domain and its case, a man's name in Cyrillic letters becomes
 another man's name in Cyrillic letters. All given names and initials of a person
@@ -18,6 +20,8 @@ Null texts stay null. Rows that share an id, or have none, are replaced alike.
 
 from __future__ import annotations
 
+import secrets
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -28,6 +32,7 @@ from dockflow.operators.materialize import materialize
 TITLES = {
     "male": ("Mr", "Mister", "Herr", "Monsieur", "Señor", "Don", "Господин", "господин"),
     "female": ("Mrs", "Ms", "Miss", "Frau", "Madame", "Mademoiselle", "Señora", "Señorita", "Doña", "Госпожа", "госпожа"),
+    "any": ("Dr", "Prof", "Professor", "Doctor", "Доктор", "доктор", "Профессор", "профессор"),
 }
 #: Syllables that names are put together from; a woman's given name ends in an a besides.
 SYLLABLES = {
@@ -56,11 +61,12 @@ _WORD = rf"{_PARTICLES}(?:{_NAME}|\p{{Lu}}\.|\p{{Lu}}(?={_GAP}{_NAME}))"
 _ADDRESSED = rf"(?:{_TITLE})\.?{_GAP}{_DEGREES}"
 #: Kinds in the order in which they are tried, each with its pattern.
 ENTITIES = {
-    "email": r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]++@(?:[A-Za-z0-9-]+\.)+[A-Za-z]{2,}",
+    "email": r"(?<![\p{L}\p{M}\p{N}._%+-])[\p{L}\p{M}\p{N}._%+-]++@(?:[\p{L}\p{M}\p{N}-]+\.)+\p{L}{2,}",
     "address": r"(?<![\d.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?!\.?\d)",
     "phone": r"(?<![\w+])(?:\+|00)\d{1,3}[ .-]?(?:\(\d{1,5}\)[ .-]?)?\d{2,5}(?:[ .-]?\d{2,5}){1,4}(?!\d)"
-             r"|(?<![\w(])\(\d{3}\) ?\d{3}[ .-]\d{4}(?!\d)|(?<![\w.-])\d{3}[.-]\d{3}[.-]\d{4}(?![\w-])",
-    "card": r"(?<![\w.-])\d{4}(?:([ -]?)\d{4})(?:[ -]?\d{4})[ -]?\d{1,7}(?!\w)",
+             r"|(?<![\w(])\(\d{3}\) ?\d{3}[ .-]\d{4}(?!\d)|(?<![\w.-])\d{3}[.-]\d{3}[.-]\d{4}(?![\w-])"
+             r"|(?<![\w.-])(?<!\d )[2-9]\d{2} [2-9]\d{2} \d{4}(?![\w-]| \d)",
+    "card": r"(?<![\w.-])(?:[2-6]\d{3}[ -]?\d{4}[ -]?\d{4}[ -]?\d{1,7}|3[47]\d{2}[ -]?\d{6}[ -]?\d{5})(?!\w)",
     "tax": r"(?<![\w-])\d{3}-\d{2}-\d{4}(?![\w-])",
     "account": r"(?<!\w)[A-Z]{2}\d{2}(?: ?[A-Z0-9]{4}){3,7}(?: ?[A-Z0-9]{1,3})?(?!\w)",
     "person": rf"(?<!\p{{L}}){_ADDRESSED}{_WORD}(?:(?:{_GAP}|(?<=\.)-?){_WORD})*+",
@@ -76,6 +82,12 @@ def _has_entity(text: Column) -> Column:
     return may & F.rlike(text, F.lit(ANY_ENTITY))
 
 
+def _is_real(mention: Column) -> Column:
+    """False for numbers that look like a card's but have a wrong check digit."""
+    return (~F.rlike(mention, F.lit(f"^(?:{ENTITIES['card']})$"))
+            | F.call_function("luhn_check", F.regexp_replace(mention, "[^0-9]", "")))
+
+
 def _kind(mention: Column) -> Column:
     kinds = [F.when(F.rlike(mention, F.lit(f"^(?:{pattern})$")), kind) for kind, pattern in ENTITIES.items()]
     return F.coalesce(*kinds)
@@ -171,22 +183,39 @@ def _phone(mention: Column, surrogate: Column) -> Column:
 
 def _looks(kind: Column, core: Column, surrogate: Column) -> Column:
     """The core that a surrogate has once it is written, the same for all spellings of its entity."""
-    mailbox = F.concat(surrogate, F.lit("@mail.example."), F.regexp_extract(core, r"([A-Za-z]+)$", 1))
+    mailbox = F.concat(surrogate, F.lit("@mail.example."), F.regexp_extract(core, r"(\p{L}+)$", 1))
     return (F.when(kind == "person", F.upper(surrogate))
             .when(kind == "given", F.concat_ws("|", F.substring_index(core, "|", 1), F.upper(surrogate)))
             .when(kind == "email", F.upper(mailbox)).when(kind == "address", surrogate)
             .otherwise(_filled(core, surrogate)))
 
 
+def _given_name(mention: Column, given_surrogate: Column) -> Column:
+    """The given name that stands for all those of the mention."""
+    head, given, *_ = _name_parts(mention)
+    title = F.regexp_extract(head, rf"^({_TITLE})\.?{_GAP}", 1)
+    ending = F.when(~title.isin(*TITLES["female"]), "").when(_script(given_surrogate) == "latin", "a").otherwise("а")
+    return _in_case_of(given, F.concat(given_surrogate, ending))
+
+
+def _words(mention: Column, surrogate: Column, given_surrogate: Column) -> Column:
+    """Names of a person that may stand alone, each as a pattern with what replaces it."""
+    _, given, _, surname = _name_parts(mention)
+
+    def alone(word: Column, new: Column) -> Column:
+        pattern = F.concat(F.lit(r"(?<![\p{L}\p{M}\p{N}@._-])"), word, F.lit(r"(?![\p{L}\p{M}\p{N}@_-])"))
+        return F.when(F.rlike(word, F.lit(r"^\p{Lu}[\p{L}\p{M}'’-]{2,}$")), F.struct(pattern.alias("pattern"), new.alias("new")))
+
+    return F.array_compact(F.array(alone(surname, _in_case_of(surname, surrogate)),
+                                   alone(F.trim(given), _given_name(mention, given_surrogate))))
+
+
 def _written(kind: Column, mention: Column, surrogate: Column, given_surrogate: Column) -> Column:
     """The surrogate in the form of the mention."""
-    mailbox = F.concat(surrogate, F.lit("@mail.example."), F.regexp_extract(mention, r"([A-Za-z]+)$", 1))
+    mailbox = F.concat(surrogate, F.lit("@mail.example."), F.regexp_extract(mention, r"(\p{L}+)$", 1))
     mailbox = F.when(F.rlike(mention, F.lit("[a-z]")), mailbox).otherwise(F.upper(mailbox))
     head, given, particles, surname = _name_parts(mention)
-    title = F.regexp_extract(head, rf"^({_TITLE})\.?{_GAP}", 1)
-    ending = F.when(~title.isin(*TITLES["female"]), "").when(_script(given_surrogate) == "latin", "a").otherwise("а")
-    other = F.concat(given_surrogate, ending)
-    person = F.concat(head, F.when(given != "", F.concat(_in_case_of(given, other), F.lit(" "))).otherwise(""),
+    person = F.concat(head, F.when(given != "", F.concat(_given_name(mention, given_surrogate), F.lit(" "))).otherwise(""),
                       particles, _in_case_of(surname, surrogate))
     return (F.when(kind == "person", person).when(kind == "email", mailbox)
             .when(kind == "address", surrogate)
@@ -195,7 +224,7 @@ def _written(kind: Column, mention: Column, surrogate: Column, given_surrogate:
 
 
 def entity_surrogates(mentions: DataFrame, key: str) -> DataFrame:
-    """``mention`` and ``surrogate`` for distinct mentions, distinct for distinct entities."""
+    """``mention``, ``surrogate`` and a person's ``words`` for distinct mentions, distinct for distinct entities."""
     kind = _kind(F.col("mention"))
     mentions = materialize(mentions.select("mention", kind.alias("kind")).select(
         "mention", "kind", _core(F.col("kind"), F.col("mention")).alias("core"),
@@ -223,7 +252,9 @@ def entity_surrogates(mentions: DataFrame, key: str) -> DataFrame:
     given = settled.filter("kind = 'given'").select(F.col("core").alias("given"), F.col("name").alias("given_name"))
     return (mentions.join(settled.select("kind", "core", "name"), ["kind", "core"]).join(given, "given", "left")
             .select("mention", _written(F.col("kind"), F.col("mention"), F.col("name"), F.col("given_name"))
-                    .alias("surrogate")))
+                    .alias("surrogate"),
+                    F.when(F.col("kind") == "person", _words(F.col("mention"), F.col("name"), F.col("given_name")))
+                    .otherwise(F.array()).alias("words")))
 
 
 def replace_personal_data(docs: DataFrame, key: str, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
@@ -231,22 +262,37 @@ def replace_personal_data(docs: DataFrame, key: str, doc_id: str = "doc_id", tex
     rows = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"))
     has = _has_entity(text_of("text"))
     found = F.regexp_extract_all("text", F.lit(ANY_ENTITY), F.lit(0))
-    held = materialize(rows.filter(has).select("doc_id", F.explode(found).alias("mention")).distinct(),
-                       "personal_data")
+    held = materialize(rows.filter(has).select("doc_id", F.explode(found).alias("mention"))
+                       .filter(_is_real(F.col("mention"))).distinct(), "personal_data")
     names = materialize(entity_surrogates(held.select("mention").distinct(), key), "entity_surrogates")
     known = (held.join(names, "mention").groupBy(F.col("doc_id").alias("of"))
-             .agg(F.map_from_entries(F.collect_list(F.struct("mention", "surrogate"))).alias("names")))
+             .agg(F.map_from_entries(F.collect_list(F.struct("mention", "surrogate"))).alias("names"),
+                  F.array_sort(F.array_distinct(F.flatten(F.collect_list("words")))).alias("words")))
     known = materialize(known, "document_surrogates")
     parts = F.arrays_zip(F.split("text", ANY_ENTITY, -1).alias("gap"), found.alias("mention"))
-    filled = F.transform("parts", lambda p: F.concat(p["gap"], F.coalesce(
-        F.element_at("names", p["mention"]), F.lit(""))))
-    replaced = (rows.filter(has).join(known, F.col("doc_id").eqNullSafe(F.col("of")))
-                .select("doc_id", "names", parts.alias("parts"))
+
+    def between(gap: Column) -> Column:
+        return F.aggregate(F.coalesce("words", F.array().cast("array<struct<pattern:string,new:string>>")), gap,
+                           lambda text, w: F.regexp_replace(text, w["pattern"], w["new"]))
+
+    def places(part: Column) -> Column:
+        alone = F.aggregate(F.coalesce("words", F.array().cast("array<struct<pattern:string,new:string>>")), F.lit(0),
+                            lambda n, w: n + F.regexp_count(part["gap"], w["pattern"]))
+        return alone + F.coalesce(F.map_contains_key("names", F.coalesce(part["mention"], F.lit(""))), F.lit(False)).cast("int")
+
+    filled = F.transform("parts", lambda p: F.concat(between(p["gap"]), F.coalesce(
+        F.element_at("names", p["mention"]), p["mention"], F.lit(""))))
+    replaced = (rows.filter(has).join(known, F.col("doc_id").eqNullSafe(F.col("of")), "left")
+                .select("doc_id", "names", "words", parts.alias("parts"))
                 .select("doc_id", F.array_join(filled, "").alias("text"),
-                        (F.size("parts") - 1).cast("long").alias("n_replaced")))
+                        F.aggregate("parts", F.lit(0), lambda n, p: n + places(p)).cast("long").alias("n_replaced")))
     return replaced.unionByName(rows.filter(~has).withColumn("n_replaced", F.lit(0).cast("long")))
 
 
-def personal_data_report(spark: SparkSession, data_dir: str, key: str = "surrogates") -> DataFrame:
-    """Every document with personal data replaced, and how many places were."""
-    return replace_personal_data(read_table(spark, data_dir, "documents"), key)
+def personal_data_report(spark: SparkSession, data_dir: str, key: str | None = None) -> DataFrame:
+    """Every document with personal data replaced, and how many places were.
+
+    Without a ``key`` the run draws one and forgets it, so nobody can compute the
+    surrogates again. Give a secret one to have the same surrogates in several runs.
+    """
+    return replace_personal_data(read_table(spark, data_dir, "documents"), key or secrets.token_hex(32))

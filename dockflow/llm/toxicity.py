@@ -189,7 +189,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, sample_rows: int = 8000) ->
     def distinct_words(text: pd.Series) -> pd.Series:
         return pd.Series([" ".join(sorted(words_of(t))) for t in text], dtype="object")
 
-    rows = docs.join(F.broadcast(sample), F.col("doc_id") == F.col("labelled")).select(
+    rows = docs.select("doc_id", "text").join(F.broadcast(sample), F.col("doc_id") == F.col("labelled")).select(
         "labelled", "toxic", distinct_words("text").alias("words")).toPandas()
     rows = rows.sort_values(["labelled", "toxic"], kind="stable")
     once: dict[str, str] = {}  # each word is in memory once, however many texts have it
