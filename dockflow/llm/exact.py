@@ -14,7 +14,7 @@ id comes last. Rows that repeat an id stay apart unless their texts are equal.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from dockflow.llm.common import (bucket_of, passing_buckets, read_table, split_by_key, text_of,
@@ -61,17 +61,19 @@ def copy_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
 def drop_copies(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """``docs`` with one row of each group of equal texts, all columns kept."""
     groups, members = copy_groups(docs, doc_id, text)
-    key = unused_name(docs, "row_key")
+    key, place = unused_name(docs, "row_key"), unused_name(docs, "row_place")
     rows = (members.join(groups, "text_sha256")
             .groupBy("doc_id", F.concat_ws(":", "doc_id", "text_sha256").alias(key))
             .agg(F.first(F.col("doc_id").eqNullSafe(F.col("keep_id"))).alias("stays"),
                  F.count("*").alias("n")))
-    # A kept row that is itself repeated with its id stays once.
+    # Of rows that share the text and the id to keep, the longest stays.
     rows = materialize(rows.filter("not stays or n > 1"), "copy_rows")
     sure, doubtful = split_by_key(docs, rows, doc_id)
     keyed = doubtful.withColumn(key, F.concat_ws(":", F.col(doc_id), F.sha2(bare_text(text), 256)))
     once = keyed.join(rows, key, "left_anti")
-    again = keyed.join(rows.filter("stays"), key, "left_semi").dropDuplicates([key])
+    longest = Window.partitionBy(key).orderBy(F.length(text).desc(), F.col(text))
+    again = (keyed.join(rows.filter("stays"), key, "left_semi")
+             .withColumn(place, F.row_number().over(longest)).filter(F.col(place) == 1).drop(place))
     return sure.unionByName(once.unionByName(again).select(docs.columns))
 
 

@@ -26,7 +26,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dockflow.llm.common import read_table, split_by_key, unused_name
+from dockflow.llm.common import read_table, split_by_key, text_of, unused_name
 from dockflow.llm.components import component_roots
 from dockflow.operators.materialize import materialize
 from dockflow.operators.workers import ship_package
@@ -165,13 +165,21 @@ def near_duplicate_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "
 
 def drop_near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
                          shingle: int = 4, max_bits: int = MAX_BITS) -> DataFrame:
-    """``docs`` with only the smallest doc_id of each group; rows without an id stay."""
-    key = unused_name(docs, "dropped_id")
-    gone = materialize(near_duplicate_groups(docs, doc_id, text, shingle, max_bits)
-                       .filter("doc_id <> component_id").select(F.col("doc_id").alias(key))
-                       .distinct(), "near_duplicates")
-    sure, doubtful = split_by_key(docs, gone, doc_id, key)
-    return sure.unionByName(doubtful.join(gone, F.col(doc_id) == F.col(key), "left_anti"))
+    """``docs`` with one row of each group: that with the smallest id.
+
+    Rows are told apart by id and text, so a row stays if only its id is that of a
+    near duplicate. Rows without an id come last; repeated rows count as one.
+    """
+    key = unused_name(docs, "row_key")
+    row = F.struct(F.col(doc_id).isNull().alias("last"), F.col(doc_id).alias("id"), F.xxhash64(text_of(text)).alias("text"))
+    groups = near_duplicate_groups(docs.select(row.alias("row"), F.col(text).alias("text")), "row", "text", shingle, max_bits)
+    rows = groups.groupBy(F.col("doc_id").alias(key)).agg(
+        F.first(F.col("doc_id") == F.col("component_id")).alias("stays"), F.count("*").alias("n"))
+    rows = materialize(rows.filter("NOT stays OR n > 1"), "near_duplicates")
+    sure, doubtful = split_by_key(docs, rows.select(F.col(key)["id"].alias("id")), doc_id, "id")
+    keyed = doubtful.withColumn(key, row)
+    again = keyed.join(rows.filter("stays"), key, "left_semi").dropDuplicates([key])
+    return sure.unionByName(keyed.join(rows, key, "left_anti").unionByName(again).select(docs.columns))
 
 
 def near_duplicate_report(spark: SparkSession, data_dir: str) -> DataFrame:
