@@ -50,6 +50,8 @@ RULES = (
 #: Kinds that every report counts, in the order that ties are listed in.
 BASE_KINDS = ("assign", "access", "hex")
 
+#: Letters from the most to the least frequent one.
+LETTERS = "etaoinshrdlcumwfgypbvkjxqz"
 #: While reading a pattern from the left: the last characters that are certain, and the trigrams so far.
 State = tuple[str, frozenset[str]]
 
@@ -95,9 +97,16 @@ def _cut(states: set[State]) -> set[State]:
     return {("", grams) for _, grams in states}
 
 
+def telling_trigrams(grams: Iterable[str]) -> list[str]:
+    """The one or two that are rarest in running text: those with signs or digits, or with rare letters."""
+    rarest = sorted(grams, key=lambda g: (-sum(LETTERS.find(c) % 27 for c in g), g))
+    return rarest[:2] if rarest and rarest[0].isalpha() else rarest[:1]
+
+
 def candidate_buckets(docs: DataFrame, rules: tuple[Rule, ...], doc_id: str, text: str) -> DataFrame:
     """``bucket`` and ``may``, whose bit i is set if rule i can match a document of the bucket."""
-    queries = [(i, sorted(grams)) for i, rule in enumerate(rules)
+    # Fewer trigrams let some more texts pass, but looking for them is most of the work.
+    queries = [(i, telling_trigrams(grams)) for i, rule in enumerate(rules)
                for grams in sorted(required_trigrams(rule.pattern), key=sorted) if grams]
     grams = sorted({g for _, own in queries for g in own})
     low = docs.select(F.col(doc_id).alias("doc_id"), F.lower(text_of(text)).alias("low"))
