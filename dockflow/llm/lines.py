@@ -5,11 +5,12 @@ documents is merge-anti-joined with each run in turn: what is left are new
 lines, which become a run of their own, while lines that came back only add to
 their counts. When a level has ``fanout`` runs they are compacted into one run
 of the next level, so a batch meets few runs however long the index has grown.
-All runs are bucketed alike by the hash; a batch is shuffled once and the runs
-not at all.
+All runs are bucketed alike by the hash and sorted within the buckets; a batch is
+shuffled once, and the runs are neither shuffled nor sorted again.
 
 A line's key is the line without ASCII white space at its ends and with A-Z in
 lower case. Keys are compared by a 128-bit hash. A null text is one empty line.
+Ids may be of any type that can be ordered and written as text.
 Rows that share an id are one document; rows without an id are one document
 that holds a line only if no other does.
 """
@@ -18,6 +19,7 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Iterator
+from contextlib import closing, contextmanager
 from functools import reduce
 
 import pandas as pd
@@ -41,6 +43,18 @@ def line_key(line: str, min_chars: int) -> bytes | None:
     return xxhash.xxh3_128_digest(key.encode("utf-8", "surrogatepass").lower())
 
 
+@contextmanager
+def sorted_runs(spark: SparkSession) -> Iterator[None]:
+    """Within this block, Spark relies on the order in which bucketed tables were written."""
+    name = "spark.sql.legacy.bucketedTableScan.outputOrdering"
+    before = spark.conf.get(name)
+    spark.conf.set(name, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
+
+
 class LineRuns:
     """The hashes of all lines added so far, with how many documents have each and the last of them."""
 
@@ -85,6 +99,12 @@ class LineRuns:
             self.levels[i + 1].append(merged)
             return self._compact()
 
+    def close(self) -> None:
+        """Take the runs' names out of the session's catalogue; their files stay."""
+        for name in (t for level in self.levels for t in level):
+            self.spark.sql(f"DROP TABLE {name}")
+        self.levels = [[]]
+
     def frequent(self, min_docs: int) -> DataFrame:
         """Keys found in at least ``min_docs`` documents, with the largest id that has them."""
         return (reduce(DataFrame.unionByName, self.runs() + self.returned).groupBy("key")
@@ -110,20 +130,23 @@ def drop_shared_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "text
             yield pd.DataFrame({"doc_id": part["doc_id"].repeat([len(f) for f in found]),
                                 "key": [k for f in found for k in f]})
 
-    rows = docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).alias("text"))
-    lines = rows.mapInPandas(keys, "doc_id long, key binary").withColumn(
-        "batch", F.pmod(F.hash("doc_id"), F.lit(batches)))
+    # Ids travel as texts, because pandas would round large numbers beside a null.
+    kind = docs.schema[doc_id].dataType
+    rows = docs.select(F.col(doc_id).cast("string").alias("doc_id"), F.col(text).alias("text"))
+    lines = rows.mapInPandas(keys, "doc_id string, key binary").withColumn(
+        "doc_id", F.col("doc_id").cast(kind)).withColumn("batch", F.pmod(F.hash("doc_id"), F.lit(batches)))
     path = new_run_dir(spark, "lines")
     lines.write.partitionBy("batch").parquet(path)
-    lines = spark.read.schema("doc_id long, key binary, batch int").parquet(path)
+    lines = spark.read.schema(lines.schema).parquet(path)
 
     index = LineRuns(spark)
-    for i in range(batches):
-        index.add(lines.filter(F.col("batch") == i).select("key", "doc_id").distinct())
-    frequent = materialize(index.frequent(min_docs), "frequent_lines")
+    with sorted_runs(spark), closing(index):
+        for i in range(batches):
+            index.add(lines.filter(F.col("batch") == i).select("key", "doc_id").distinct())
+        frequent = materialize(index.frequent(min_docs), "frequent_lines")
     dropped = (lines.join(frequent, "key").filter(~F.col("doc_id").eqNullSafe(F.col("last")))
                .groupBy("doc_id").agg(F.collect_set("key").alias("drop")))
-    dropped = materialize(dropped.withColumnRenamed("doc_id", "of"), "dropped_lines")
+    dropped = materialize(dropped.select(F.col("doc_id").cast("string").alias("of"), "drop"), "dropped_lines")
 
     def cut(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for part in parts:
@@ -138,7 +161,8 @@ def drop_shared_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "text
 
     return (rows.join(dropped, F.col("doc_id").eqNullSafe(F.col("of")), "left")
             .select("doc_id", "text", "drop")
-            .mapInPandas(cut, "doc_id long, text string, n_lines long, n_dropped long"))
+            .mapInPandas(cut, "doc_id string, text string, n_lines long, n_dropped long")
+            .withColumn("doc_id", F.col("doc_id").cast(kind)))
 
 
 def shared_line_report(spark: SparkSession, data_dir: str) -> DataFrame:
