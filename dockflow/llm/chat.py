@@ -8,7 +8,7 @@ can never end its own turn and reading back gives the text as it was.
 The rows of a conversation meet in one task in order, but only one turn is in
 memory at a time: a very long conversation is written as several parts, each
 ending where a turn ends. A null text or role counts as empty; rows without a
-conversation id form one conversation; turns that tie are ordered by role and text.
+conversation id form one conversation; turns that tie are ordered by role and text. An empty table has no conversations.
 """
 
 from __future__ import annotations

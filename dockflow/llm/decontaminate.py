@@ -9,7 +9,8 @@ words select patterns to compare. Most words are never looked at.
 
 The benchmark is broadcast in blocks of bounded size, and every block is held
 against all documents. A null text has no words. An item without an id counts
-under the empty id.
+under the empty id, and items that share an id count as one. Repeated documents have
+equal results; an empty table of documents or items has none.
 """
 
 from __future__ import annotations

@@ -9,7 +9,8 @@ row per task.
 
 Null texts count as empty and equal each other. Of equal texts, the row with the
 longest original text stays, then the one with the smallest id; a row without an
-id comes last. Rows that repeat an id stay apart unless their texts are equal.
+id comes last. Rows that repeat an id stay apart unless their texts are equal. An empty
+table stays empty.
 """
 
 from __future__ import annotations

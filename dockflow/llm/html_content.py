@@ -9,7 +9,8 @@ stronger the closer they are in the page tree. The minimum cut gives the
 labelling with the least total cost, so a short line within an article stays with
 it and a long sentence within a menu goes with the menu.
 
-Null and empty pages have an empty text.
+Null and empty pages have an empty text. Each row is read by itself, so pages may be
+repeated; an empty table stays empty.
 """
 
 from __future__ import annotations

@@ -11,7 +11,7 @@ number is bounded. A bucket may let pass further documents, which the search the
 finds to be without a match, so the result never depends on the index.
 
 Offsets count code points. Null texts count as empty. Documents that share an id,
-or have none, share their postings and are searched each.
+or have none, share their postings and are searched each. An empty table has an empty result.
 """
 
 from __future__ import annotations
