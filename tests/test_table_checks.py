@@ -8,7 +8,7 @@ import pytest
 
 from dockflow.operators import models as M
 from dockflow.plans import table_checks as TC
-from dockflow.sources.tables import TABLE_SCHEMAS
+from dockflow.sources.tables import TABLE_NAMES, TABLE_SCHEMAS
 
 ROWS = {
     "slotbooking": [(1,) + (None,) * 6, (2,) + (None,) * 6, (2,) + (None,) * 6],
@@ -29,7 +29,7 @@ def tables(spark, tmp_path_factory) -> str:
 
 def test_row_counts(spark, tables):
     counts = {r["table_name"]: r["row_count"] for r in TC.table_row_counts(spark, tables).collect()}
-    assert counts == {name: len(ROWS.get(name, [])) for name in TABLE_SCHEMAS}
+    assert counts == {name: len(ROWS.get(name, [])) for name in TABLE_NAMES}
 
 
 def test_repeated_rows(spark, tables):
