@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from dockflow.functions import parsing as PX
 from dockflow.operators import csv_lines as CL
 from dockflow.operators import profiling as PF
+from dockflow.operators.column_links import column_links
 from dockflow.operators.materialize import materialize
 from dockflow.session import checkpoint_root, new_run_dir
 from dockflow.sources.tables import read_table
@@ -39,6 +40,11 @@ def csv_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     return _cells(spark, data_dir)[1]
 
 
+def export_link_discovery(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the CSV files of each export connect: which columns hold the ids of another file, and how completely."""
+    return column_links(csv_cells(spark, data_dir))
+
+
 def file_preview(spark: SparkSession, data_dir: str, n: int = 5) -> DataFrame:
     """The first ``n`` data lines of every CSV file, raw.
 
@@ -250,6 +256,21 @@ SELECT directory, file_name, line_no, position, column_name,
 FROM x
 """
 
+EXPORT_LINK_DISCOVERY_SQL = f"""
+WITH c AS MATERIALIZED ({CSV_CELLS_SQL}),
+k AS (SELECT directory, file_name, position FROM c GROUP BY ALL
+      HAVING count(value) = count(*) AND count(DISTINCT value) = count(*)),
+kv AS (SELECT c.* FROM c JOIN k USING (directory, file_name, position)),
+p AS (SELECT DISTINCT c.directory, c.file_name, c.position, kv.file_name AS kf, kv.position AS kp, kv.column_name AS kn
+      FROM c JOIN kv ON c.directory = kv.directory AND c.value = kv.value AND c.file_name <> kv.file_name)
+SELECT c.directory, c.file_name, c.position, c.column_name, p.kf AS key_file_name, p.kp AS key_position,
+       p.kn AS key_column_name, count(DISTINCT c.value) AS n_values, count(DISTINCT kv.value) AS n_matched,
+       count(c.value) - count(kv.value) AS unmatched_cells
+FROM p JOIN c USING (directory, file_name, position)
+LEFT JOIN kv ON kv.directory = p.directory AND kv.file_name = p.kf AND kv.position = p.kp AND kv.value = c.value
+GROUP BY ALL
+"""
+
 FILE_PREVIEW_SQL = """
 SELECT directory, file_name, line_no, line FROM csv_export
 WHERE suffix(file_name, '.csv') AND line_no >= 2

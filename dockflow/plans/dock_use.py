@@ -5,16 +5,31 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dockflow.operators.occupancy import daily_peaks, micros
+from dockflow.operators.occupancy import daily_peaks, hourly_peaks, micros
+from dockflow.operators.shifts import on_duty, shift_starts
 from dockflow.sources.tables import read_table, read_tables
 
 
-def dock_peak_occupancy(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per day, the most bookings at the docks at one moment, and when: the docks that were needed."""
+def _stays(spark: SparkSession, data_dir: str) -> DataFrame:
+    """start and minutes of each booking's time at a dock."""
     minutes = F.col("duration")
     stays = read_table(spark, data_dir, "slotbooking").where(
         F.col("startdate").isNotNull() & (minutes > 0) & ~F.isnan(minutes) & (minutes < float("inf")))
-    return daily_peaks(stays.select("id", F.col("startdate").alias("start"), minutes.alias("minutes")).distinct())
+    return stays.select("id", F.col("startdate").alias("start"), minutes.alias("minutes")).distinct()
+
+
+def dock_peak_occupancy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per day, the most bookings at the docks at one moment, and when: the docks that were needed."""
+    return daily_peaks(_stays(spark, data_dir))
+
+
+def dock_shift_plan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per day and hour, the workers needed at the docks, and the fewest eight-hour shifts that provide them."""
+    plan = hourly_peaks(_stays(spark, data_dir)).withColumn("starts", shift_starts(F.col("peaks")))
+    plan = plan.select("day", F.inline(F.arrays_zip(F.sequence(F.lit(0), F.lit(23)).alias("hour"),
+                                                    F.col("peaks").alias("needed"), F.col("starts").alias("starting"),
+                                                    on_duty(F.col("starts")).alias("on_duty"))))
+    return plan.toDF("day", "hour", "needed", "starting", "on_duty")
 
 
 def carrier_window_utilisation(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -60,6 +75,17 @@ SELECT CAST(moment AS DATE) AS day, peak, moment AS peak_at FROM n
 QUALIFY row_number() OVER (PARTITION BY CAST(moment AS DATE) ORDER BY peak DESC, moment) = 1
 """
 
+# The workers needed per hour, without the shifts: several schedules can be the best.
+HOURLY_NEED_SQL = """
+WITH s AS (SELECT DISTINCT id, startdate AS a, startdate + to_microseconds(CAST(round(duration * 60000000) AS BIGINT)) AS b
+           FROM slotbooking WHERE startdate IS NOT NULL AND duration > 0 AND isfinite(duration)),
+h AS (SELECT DISTINCT date_trunc('day', a) + to_hours(hour) AS moment FROM s, range(24) r(hour)),
+m AS (SELECT moment FROM h UNION SELECT a FROM s),
+n AS (SELECT moment, count(*) FILTER (WHERE a IS NOT NULL) AS stays
+      FROM m LEFT JOIN s ON a <= moment AND b > moment GROUP BY moment)
+SELECT CAST(moment AS DATE) AS day, CAST(hour(moment) AS INTEGER) AS hour, max(stays) AS needed FROM n GROUP BY ALL
+"""
+
 CARRIER_WINDOW_UTILISATION_SQL = """
 WITH w AS (SELECT DISTINCT c.id AS carrier_id, c.code, w.bookingwindow_id, w.daywindow_id
            FROM bookingwindow w JOIN bookingwindow_carrier bc USING (bookingwindow_id) JOIN carrier c ON bc.carrier_id = c.id),
