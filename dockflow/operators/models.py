@@ -147,6 +147,12 @@ def fit_tree_model(train: DataFrame, features: Sequence[str], classes: Sequence[
     return est.fit(data)
 
 
+def class_chances(model, df: DataFrame, features: Sequence[str], keep: Sequence[str]) -> DataFrame:
+    """``chances``: the probability of each class that the model was fitted on, in their order."""
+    return model.transform(assemble(df.select(*keep, *features), features)).select(
+        *keep, vector_to_array("probability").alias("chances"))
+
+
 def tree_predict(model, df: DataFrame, features: Sequence[str], classes: Sequence[int],
                  keep: Sequence[str] = ("id_1", "label")) -> DataFrame:
     """Predicted class and per-class probabilities (0 for classes unseen in training)."""

@@ -1,4 +1,4 @@
-"""Jobs that vary the slot plans: sites with several docks, closed hours, first-come planning."""
+"""Jobs that vary the slot plans: several docks, closed hours, first-come, live and unbroken planning."""
 
 from __future__ import annotations
 
@@ -6,8 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dockflow.operators import assignment as A
+from dockflow.operators import live_planning as L
 from dockflow.operators import plan_variants as V
 from dockflow.operators.materialize import materialize
+from dockflow.operators.unbroken import assign_unbroken
 from dockflow.session import new_run_dir
 from dockflow.sources.tables import read_table
 
@@ -42,3 +44,35 @@ def first_come_plan_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each optimised plan's total beside that of planning truck by truck around preferred times."""
     requests = read_table(spark, data_dir, "truck_request_log")
     return V.first_come_comparison(*_feasible(requests, "batch_no", "preferred_time"))
+
+
+def unbroken_slot_assignment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Plans a dock can work to: each truck loads in consecutive hours of one period.
+
+    The status of each plan is written to ``plan_status``, the cells to ``assignments``.
+    """
+    out_dir = new_run_dir(spark, "unbroken_slot_assignment")
+    validated = materialize(A.validate_requests(read_table(spark, data_dir, "truck_request")), "validated_requests")
+    status = materialize(A.plan_status(validated), "plan_status")
+    trucks = A.plan_trucks(validated, status)
+    assign_unbroken(trucks).write.parquet(f"{out_dir}/assignments")
+    assignments = spark.read.parquet(f"{out_dir}/assignments")
+    # Their cells would do, but not in one piece each.
+    broken = trucks.select("plan_id").distinct().join(assignments, "plan_id", "left_anti").withColumn("broken", F.lit(True))
+    status.join(broken, "plan_id", "left").select(
+        "plan_id", F.when(F.col("broken"), "infeasible").otherwise(F.col("status")).alias("status"),
+        "trucks", "demand").write.parquet(f"{out_dir}/plan_status")
+    return assignments
+
+
+def live_slot_planning(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Plan trucks as their requests arrive: each batch gets the best cells still free, given cells stay.
+
+    The cells are written to ``assignments``, refused requests with their reason to ``refused_requests``.
+    """
+    out_dir = new_run_dir(spark, "live_slot_planning")
+    validated = materialize(L.validate_batches(read_table(spark, data_dir, "truck_request_log")), "validated_batches")
+    L.plan_batches(validated).write.parquet(f"{out_dir}/assignments")
+    assignments = spark.read.parquet(f"{out_dir}/assignments")
+    L.refusals(validated, assignments).write.parquet(f"{out_dir}/refused_requests")
+    return assignments

@@ -33,6 +33,26 @@ def test_noncompletion_risk(spark, sf01):
     assert got["risk"].between(0, 1).all() and abs(got["risk"].mean() - got["actual"].mean()) < 0.05
 
 
+def test_arrival_minutes(spark, sf01):
+    got = FC.arrival_minutes_forecast(spark, sf01).toPandas()
+    want = duck(sf01).execute(f"""SELECT id_1, punctuality, CAST('0x' || substr(md5('42:' || id_1), 1, 8) AS BIGINT)
+        < 0.3 * 4294967296 AS held_out FROM ({LABELLED_BOOKINGS_SQL})""").df()
+    test = want[want["held_out"]]
+    assert dict(zip(got["id_1"], got["actual_minutes"])) == dict(zip(test["id_1"], test["punctuality"]))
+    assert got["id_1"].is_unique and got["predicted_minutes"].abs().max() < float("inf")
+    usual = want.loc[~want["held_out"], "punctuality"].median()
+    error = (got["actual_minutes"] - got["predicted_minutes"]).abs()
+    print("error", error.mean(), error.median(), "usual", (got["actual_minutes"] - usual).abs().mean())
+    assert error.mean() < (got["actual_minutes"] - usual).abs().mean()
+
+
+def test_minute_bands_with_shared_values(spark):
+    # Nearly all made-up bookings are exactly on time.
+    rows = spark.createDataFrame([(0.0,)] * 90 + [(float(i),) for i in range(1, 11)], "minutes double")
+    limits, medians = FC.minute_bands(rows, "minutes", 4)
+    assert limits == [0.0, float("inf")] and medians == [0.0, 0.0]
+
+
 def test_fold_rates_leave_out_the_own_fold(spark):
     values = spark.createDataFrame([(i, "a") for i in range(4)] + [(4, "b")], "id long, value string")
     outcomes = spark.createDataFrame([(0, 0, 1), (1, 0, 1), (2, 1, 0), (3, None, 0), (4, None, 1)], "id long, fold int, actual int")
