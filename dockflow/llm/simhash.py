@@ -63,54 +63,62 @@ def fingerprint_column(text: Column, shingle: int) -> Column:
 
 
 def _buckets() -> Column:
-    """The buckets that a fingerprint is filed under or visits, as an array of longs."""
+    """(bucket, filed) of each bucket that a fingerprint is filed under or visits."""
     keys = []
     for i, (first, width, radius) in enumerate(SEGMENTS):
         own = F.shiftrightunsigned("fingerprint", first).bitwiseAND((1 << width) - 1)
         flips = [0, *(1 << b for b in range(width))] if radius else [0]
-        keys += [own.bitwiseXOR(F.lit(f).cast("long")) + F.lit(i << 32) for f in flips]
+        keys += [F.struct((own.bitwiseXOR(F.lit(f).cast("long")) + F.lit(i << 32)).alias("bucket"),
+                          F.lit(not f).alias("filed")) for f in flips]
     return F.array(*keys)
 
 
-def _forest(prints: np.ndarray, max_bits: int) -> Iterator[tuple[int, int]]:
-    """Links that join all fingerprints of a bucket that matches connect."""
-    left = prints
-    while len(left) > 1:
-        ahead, left = [left[0]], left[1:]
-        while ahead and len(left):
-            one = ahead.pop()
-            near = np.bitwise_count(left ^ one) <= max_bits
-            if near.any():
-                found = left[near]
-                left = left[~near]
-                ahead.extend(found)
-                yield from ((int(one), int(x)) for x in found)
+def _forest(filed: np.ndarray, visitors: np.ndarray, max_bits: int) -> Iterator[tuple[int, int]]:
+    """Links that join all fingerprints that matches with filed ones connect.
+
+    Two visitors of a bucket needn't meet: where their segments are near enough, one
+    of them visits the other at home.
+    """
+    left = {True: filed, False: visitors}
+    while len(left[True]):
+        ahead, left[True] = [(left[True][0], True)], left[True][1:]
+        while ahead:
+            one, at_home = ahead.pop()
+            for kind in (True, False) if at_home else (True,):
+                near = np.bitwise_count(left[kind] ^ one) <= max_bits
+                if near.any():
+                    found = left[kind][near]
+                    left[kind] = left[kind][~near]
+                    ahead.extend((x, kind) for x in found)
+                    yield from ((int(one), int(x)) for x in found)
 
 
 def _links(parts: Iterator[pd.DataFrame], max_bits: int) -> Iterator[pd.DataFrame]:
     """Links within each run of equal buckets; the rows come sorted by bucket."""
-    def of(keys: np.ndarray, prints: np.ndarray) -> Iterator[tuple[int, int]]:
+    def of(keys: np.ndarray, prints: np.ndarray, filed: np.ndarray) -> Iterator[tuple[int, int]]:
         starts = np.flatnonzero(np.r_[True, keys[1:] != keys[:-1]])
         sizes = np.diff(np.r_[starts, len(keys)])
         pair = starts[sizes == 2]
         pair = pair[np.bitwise_count(prints[pair] ^ prints[pair + 1]) <= max_bits]
         yield from zip(prints[pair].tolist(), prints[pair + 1].tolist())
         for start, size in zip(starts[sizes > 2], sizes[sizes > 2]):
-            yield from _forest(prints[start:start + size], max_bits)
+            own, home = prints[start:start + size], filed[start:start + size]
+            yield from _forest(own[home], own[~home], max_bits)
 
-    held: list[tuple[np.ndarray, np.ndarray]] = []  # the last bucket so far, which may go on
+    held: list[tuple[np.ndarray, ...]] = []  # the last bucket so far, which may go on
     for part in parts:
-        keys, prints = part["bucket"].to_numpy(), part["fingerprint"].to_numpy().view("u8")
+        rows = part["bucket"].to_numpy(), part["fingerprint"].to_numpy().view("u8"), part["filed"].to_numpy(dtype=bool)
+        keys = rows[0]
         if not len(keys):
             continue
         cut = int(np.searchsorted(keys, keys[-1]))
         if held and (cut or held[0][0][0] != keys[0]):
-            ready = [np.concatenate(x) for x in zip(*held, (keys[:cut], prints[:cut]))]
+            ready = [np.concatenate(x) for x in zip(*held, [column[:cut] for column in rows])]
             held = []
             yield _frame(of(*ready))
         elif cut:
-            yield _frame(of(keys[:cut], prints[:cut]))
-        held.append((keys[cut:], prints[cut:]))
+            yield _frame(of(*(column[:cut] for column in rows)))
+        held.append(tuple(column[cut:] for column in rows))
     if held:
         yield _frame(of(*(np.concatenate(x) for x in zip(*held))))
 
@@ -125,7 +133,7 @@ def near_links(prints: DataFrame, max_bits: int = MAX_BITS, block: int = 1 << 17
     if not 0 <= max_bits <= MAX_BITS:
         raise ValueError(f"max_bits must be between 0 and {MAX_BITS}")
     ship_package()
-    filed = prints.select("fingerprint", F.explode(_buckets()).alias("bucket"))
+    filed = prints.select("fingerprint", F.inline(_buckets()))
     # At most one row for every `block` rows of the input, so small enough to broadcast.
     large = (filed.groupBy("bucket").count().filter(F.col("count") > block)
              .select("bucket", F.ceil(F.col("count") / block).cast("int").alias("blocks")))
@@ -134,8 +142,8 @@ def near_links(prints: DataFrame, max_bits: int = MAX_BITS, block: int = 1 << 17
         F.sequence(F.lit(0), F.coalesce("blocks", F.lit(1)) - 1),
         lambda i: F.least(own, i) * F.col("blocks") + F.greatest(own, i)))
     met = (filed.join(F.broadcast(large), "bucket", "left")
-           .select("bucket", "fingerprint", F.explode(meets).alias("meets"))
-           .select(F.xxhash64("bucket", "meets").alias("bucket"), "fingerprint"))
+           .select("bucket", "fingerprint", "filed", F.explode(meets).alias("meets"))
+           .select(F.xxhash64("bucket", "meets").alias("bucket"), "fingerprint", "filed"))
     return (met.repartition("bucket").sortWithinPartitions("bucket")
             .mapInPandas(lambda parts: _links(parts, max_bits), "a long, b long"))
 
