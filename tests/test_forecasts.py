@@ -42,7 +42,6 @@ def test_arrival_minutes(spark, sf01):
     assert got["id_1"].is_unique and got["predicted_minutes"].abs().max() < float("inf")
     usual = want.loc[~want["held_out"], "punctuality"].median()
     error = (got["actual_minutes"] - got["predicted_minutes"]).abs()
-    print("error", error.mean(), error.median(), "usual", (got["actual_minutes"] - usual).abs().mean())
     assert error.mean() < (got["actual_minutes"] - usual).abs().mean()
 
 
