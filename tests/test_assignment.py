@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import itertools
+import os
+import tempfile
 
 import numpy as np
 import pytest
@@ -11,7 +13,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from dockflow.operators import assignment as A
-from dockflow.operators.hungarian import max_weight_slots, min_cost_assignment
+from dockflow.operators.hungarian import max_weight_slots, min_cost_assignment, min_cost_assignments
 from dockflow.plans import slots as SL
 from dockflow.sources.tables import TABLE_SCHEMAS
 from tests.conftest import assert_same
@@ -178,3 +180,28 @@ def test_preferred_time_gap_covers_every_assigned_truck(spark, sf01):
         if r["preferred_time"] == r["preferred_time"]:
             hours = cells[(cells.plan_id == r["plan_id"]) & (cells.truck_id == r["truck_id"])]["hour"]
             assert r["min_gap_hours"] == (hours - r["preferred_time"]).abs().min()
+
+
+def test_many_plans_at_once_are_as_good_as_each_alone():
+    rng = np.random.default_rng(5)
+    costs = [rng.integers(0, 9, size=(n, 6)).astype(float) for n in (0, 1, 4, 6, 6, 3)]
+    for cost, cols in zip(costs, min_cost_assignments(costs)):
+        assert len(set(cols)) == len(cols) == len(cost)
+        best = min(sum(cost[i, c] for i, c in enumerate(p)) for p in itertools.permutations(range(6), len(cost)))
+        assert cost[np.arange(len(cost)), cols].sum() == best
+
+
+def test_written_plans_are_solved_once(spark, monkeypatch):
+    seen, solve = tempfile.mkdtemp(), A._solve_plans
+
+    def noted(batches):
+        for batch in batches:
+            for plan_id in batch["plan_id"]:
+                tempfile.mkstemp(prefix=f"{plan_id}-", dir=seen)
+            yield from solve([batch])
+
+    monkeypatch.setattr(A, "_solve_plans", noted)
+    requests = _requests(spark, [(f"plan{p}", f"t{t}", 60, 1, 8, _matrix()) for p in range(20) for t in range(2)])
+    paths = SL.run_slot_assignment(spark, requests, f"{tempfile.mkdtemp()}/plans")
+    assert spark.read.parquet(paths["assignments"]).count() == 40
+    assert len(os.listdir(seen)) == 20
