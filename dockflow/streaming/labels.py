@@ -1,12 +1,14 @@
 """Punctuality labels maintained while orders and order links arrive as streams.
 
-Orders and booking-order links are joined stream to stream (both sides kept
-in the checkpointed state store, so a link may arrive before or after its
-order). Each micro-batch reduces its new (booking, order) pairs to the best
-order per booking -- latest change first, NULL last, then smallest order id --
-and appends those to the ``winners`` table. Because the winner is a maximum,
-merging is idempotent and order-free: a late order with an older change date
-never displaces a newer one, and a replayed batch changes nothing.
+Orders and booking-order links arrive in one stream. Each micro-batch adds its rows
+to the ``arrived`` table and joins its links with all orders so far and its orders
+with all earlier links, so a link may arrive before or after its order. These are
+joins of tables, which spill to disk where memory ends, however many orders there
+are. The new (booking, order) pairs are reduced to the best order per booking --
+latest change first, NULL last, then smallest order id -- and appended to the
+``winners`` table. Because the winner is a maximum, merging is idempotent and
+order-free: a late order with an older change date never displaces a newer one, and
+a replayed batch changes nothing.
 
 The labels are kept as one table of changes. Each micro-batch labels the bookings
 whose orders it brought, joined with the static booking and carrier tables and
@@ -30,9 +32,20 @@ from dockflow.streaming.common import run_available
 ORDER_ORDER = [("changeddate", "desc"), ("order_id", "asc")]
 
 
-def order_pairs(orders: DataFrame, links: DataFrame) -> DataFrame:
+def arrivals(orders: DataFrame, links: DataFrame) -> DataFrame:
+    """Orders and complete links in one table, told apart by ``kind``."""
     links = links.where(F.col("slotbooking_id").isNotNull() & F.col("order_id").isNotNull())
-    return links.join(orders.select(F.col("id").alias("order_id"), *B.ORDER_COLS), "order_id", "inner")
+    return orders.select(F.col("id").alias("order_id"), *B.ORDER_COLS, F.lit("order").alias("kind")).unionByName(
+        links.select("slotbooking_id", "order_id", F.lit("link").alias("kind")), allowMissingColumns=True)
+
+
+def new_pairs(arrived: DataFrame, batch_id: int) -> DataFrame:
+    """(booking, order) pairs of which the batch brought the link, the order or both."""
+    orders = arrived.where("kind = 'order'").select("order_id", *B.ORDER_COLS, "batch_id")
+    links = arrived.where("kind = 'link'").select("slotbooking_id", "order_id", "batch_id")
+    own, earlier = F.col("batch_id") == batch_id, F.col("batch_id") < batch_id
+    return links.where(own).drop("batch_id").join(orders.drop("batch_id"), "order_id").unionByName(
+        links.where(earlier).drop("batch_id").join(orders.where(own).drop("batch_id"), "order_id"))
 
 
 def update(orders: DataFrame, links: DataFrame, job_dir: str, slotbooking: DataFrame, carrier: DataFrame,
@@ -42,7 +55,10 @@ def update(orders: DataFrame, links: DataFrame, job_dir: str, slotbooking: DataF
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        best = top1_per_key(batch, ["slotbooking_id"], ORDER_ORDER, B.ORDER_COLS)
+        rows = batch.withColumn("batch_id", F.lit(batch_id))
+        rows.write.mode("append").partitionBy("batch_id", "kind").parquet(f"{job_dir}/arrived")
+        arrived = spark.read.schema(rows.schema).parquet(f"{job_dir}/arrived")
+        best = top1_per_key(new_pairs(arrived, batch_id), ["slotbooking_id"], ORDER_ORDER, B.ORDER_COLS)
         best.withColumn("batch_id", F.lit(batch_id)).write.mode("append").parquet(winners)
         written = spark.read.parquet(winners)
         touched = written.where(F.col("batch_id") == batch_id).select("slotbooking_id").distinct()
@@ -53,7 +69,7 @@ def update(orders: DataFrame, links: DataFrame, job_dir: str, slotbooking: DataF
         labels.select("id_1", F.lit(batch_id).alias("batch_id"), F.col("punctuality_class").isNull().alias("deleted"),
                       "punctuality_class", "changeddate").write.mode("append").parquet(f"{job_dir}/labels")
 
-    return run_available(order_pairs(orders, links).writeStream.foreachBatch(merge),
+    return run_available(arrivals(orders, links).writeStream.foreachBatch(merge),
                          f"{job_dir}/checkpoint", every=every)
 
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import os
 import tempfile
 
 from pyspark.sql import functions as F
@@ -92,6 +93,20 @@ def test_label_stream_matches_batch_with_late_orders(spark, sf001):
     assert now == before | {late: 1}
 
 
+def test_label_stream_pairs_late_rows_once_and_keeps_none_in_memory(spark, sf001):
+    arrived = spark.createDataFrame(
+        [("order", None, 1, 0), ("link", 10, 1, 0), ("link", 20, 2, 0), ("order", None, 2, 1), ("link", 30, 1, 1),
+         ("link", 40, 2, 1), ("link", 50, 3, 1)], "kind string, slotbooking_id long, order_id long, batch_id int")
+    for c in ("productcategory", "loadingpta", "punctuality", "changeddate"):
+        arrived = arrived.withColumn(c, F.lit(None).cast(TABLE_SCHEMAS["transport_order"][c].dataType))
+    pairs = [_rows(labels.new_pairs(arrived.where(f"batch_id <= {b}"), b).select("slotbooking_id", "order_id"))
+             for b in (0, 1)]
+    assert pairs == [[(10, 1)], [(20, 2), (30, 1), (40, 2)]]
+    job = tempfile.mkdtemp()
+    labels.booking_label_stream(spark, sf001, job)
+    assert os.path.isdir(f"{job}/checkpoint/commits") and not os.path.exists(f"{job}/checkpoint/state")
+
+
 BIG = 10_000_000_000_000_000
 T0 = dt.datetime(2025, 5, 5, 9, 0)
 
