@@ -147,3 +147,10 @@ def test_knn_never_broadcasts_the_expanded_queries(spark):
     for rows, join in ((100_000, "BroadcastHashJoin"), (99_999, "ShuffledHashJoin")):
         plan = same_cell_pairs(queries, joinable(train, rows), [{"last": 9}])._jdf.queryExecution().toString()
         assert f"{join} [c0" in plan and "BuildRight" in plan and "BuildLeft" not in plan
+
+
+def test_training_rows_are_spread_over_tasks(spark):
+    train = spark.range(1000).coalesce(1)
+    assert M.spread(train, 1000).rdd.getNumPartitions() == 1
+    rows = M.spread(train, 50).rdd.glom().map(len).collect()
+    assert sum(rows) == 1000 and max(rows) <= 60
