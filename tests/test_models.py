@@ -140,6 +140,25 @@ def test_knn_matches_exhaustive_statement(spark, sf01):
     assert_same(MD.knn_punctuality(spark, sf01), MD.KNN_PUNCTUALITY_SQL, sf01)
 
 
+@pytest.mark.parametrize("spread", [9, 60])
+def test_knn_over_many_regions_matches_brute_force(spark, spread):
+    # Few values, so many rows are copies or equally far; a fifth of them are one vector.
+    rng = np.random.default_rng(3)
+    x = rng.integers(0, spread, (3000, 4)) * [5, 1, 1, 1]
+    x[::5] = x[0]
+    rows = spark.createDataFrame([(i, int(i * 7 % 3) - 1, *map(int, v)) for i, v in enumerate(x)],
+                                 "id_1 long, label int, a int, b int, c int, d int")
+    got = knn_predict(rows.where("id_1 % 6 > 0"), rows.where("id_1 % 6 = 0"), list("abcd"), target_per_cell=20,
+                      region_rows=100).toPandas().set_index("id_1")["predicted"]
+    ids = np.arange(len(x))
+    train = ids[ids % 6 > 0]
+    want = {}
+    for i in ids[ids % 6 == 0]:
+        nearest = train[np.lexsort((train, ((x[train] - x[i]) ** 2).sum(axis=1)))[:5]]
+        want[i] = int(np.bincount(nearest * 7 % 3).argmax()) - 1
+    assert got.to_dict() == want
+
+
 def test_knn_never_broadcasts_the_expanded_queries(spark):
     from dockflow.operators.knn import joinable, same_cell_pairs
     queries = spark.range(10).selectExpr("id AS q_id", "id AS qc0", "1L AS rho0")
