@@ -7,7 +7,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dockflow.session import new_run_dir
+from dockflow.session import narrow_row_tasks, new_run_dir
 from dockflow.sources.tables import TABLE_NAMES, read_table
 
 # Link columns that point at an entity table: (link table, column, entity table).
@@ -99,8 +99,10 @@ def link_integrity_report(spark: SparkSession, data_dir: str) -> DataFrame:
     rows are written to a quarantine table beside the report."""
     report, offenders = link_checks(spark, data_dir)
     out_dir = new_run_dir(spark, "link_integrity_report")
-    offenders.write.mode("errorifexists").parquet(f"{out_dir}/quarantine")
-    report.write.mode("errorifexists").parquet(f"{out_dir}/report")
+    tables = {name for link_table, _, entity in LINK_REFERENCES for name in (link_table, entity)}
+    with narrow_row_tasks(spark, max(read_table(spark, data_dir, name).count() for name in tables)):
+        offenders.write.mode("errorifexists").parquet(f"{out_dir}/quarantine")
+        report.write.mode("errorifexists").parquet(f"{out_dir}/report")
     return spark.read.parquet(f"{out_dir}/report")
 
 

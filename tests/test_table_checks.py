@@ -5,9 +5,11 @@ from __future__ import annotations
 import json
 
 import pytest
+from pyspark.sql import functions as F
 
 from dockflow.operators import models as M
 from dockflow.plans import table_checks as TC
+from dockflow.session import NARROW_ROWS_PER_TASK, narrow_row_tasks
 from dockflow.sources.tables import TABLE_NAMES, TABLE_SCHEMAS
 
 ROWS = {
@@ -51,6 +53,15 @@ def test_link_integrity(spark, tables):
     }
 
 
+def test_narrow_rows_are_spread_over_more_tasks(spark):
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    with narrow_row_tasks(spark, 20 * NARROW_ROWS_PER_TASK):
+        links = spark.range(4_000_000).selectExpr("id % 3999999 AS a", "id AS b").groupBy("a", "b").count()
+        largest = max(r["n"] for r in links.groupBy(F.spark_partition_id()).agg(F.count("*").alias("n")).collect())
+    assert largest <= NARROW_ROWS_PER_TASK
+    assert spark.conf.get("spark.sql.shuffle.partitions") == before
+
+
 def test_repeated_links_are_quarantined(spark, tables):
     rows = TC.link_checks(spark, tables)[1].where("problem = 'repeated_row'").collect()
     assert {(r["link_table"], r["n_rows"]): json.loads(r["link_row"]) for r in rows} == {
