@@ -159,6 +159,15 @@ def test_knn_over_many_regions_matches_brute_force(spark, spread):
     assert got.to_dict() == want
 
 
+def test_knn_report_reads_written_predictions(spark, sf001, monkeypatch):
+    read = []
+    confusion = M.confusion_matrix
+    monkeypatch.setattr(M, "confusion_matrix", lambda pred: read.append(pred) or confusion(pred))
+    report = {r["label"]: r for r in MD.knn_classification_report(spark, sf001).collect()}
+    assert "Join" not in read[0]._jdf.queryExecution().toString()
+    assert report["accuracy"]["support"] == read[0].count()
+
+
 def test_knn_never_broadcasts_the_expanded_queries(spark):
     from dockflow.operators.knn import joinable, same_cell_pairs
     queries = spark.range(10).selectExpr("id AS q_id", "id AS qc0", "1L AS rho0")
