@@ -128,6 +128,18 @@ def test_hour_sweep_requests_are_valid(spark, sf001):
     assert (req["capacity"] == np.ceil(req["duration"] / 60)).all()
 
 
+def test_hour_sweep_scores_each_booking_once(spark, sf001):
+    feats, _, classes, model = MD.train_forest(spark, sf001, job="test_sweep")
+    requests = MD.sweep_requests(feats, classes)
+    assert "Generate" not in requests._jdf.queryExecution().toString()  # no row per booking and hour
+    got = {int(r["truck_id"]): r["probabilities"] for r in requests.collect()}
+    assert len(got) == feats.table.count()
+    for hour in range(24):
+        at_hour = feats.table.withColumn("startdate_hour", F.lit(hour))
+        for r in M.tree_predict(model, at_hour, FEATURE_COLUMNS, classes).collect():
+            assert got[r["id_1"]][hour] == pytest.approx([r["p_minus1"], r["p_0"], r["p_1"]], abs=1e-12)
+
+
 def test_forest_feature_importance_ranks_all_features(spark, sf001):
     imp = MD.forest_feature_importance(spark, sf001).toPandas()
     assert sorted(imp["feature"]) == sorted(FEATURE_COLUMNS)
